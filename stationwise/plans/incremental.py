@@ -1,0 +1,201 @@
+"""Incremental loads: merge newer downloads into a loaded station table.
+
+``merge_downloads`` applies a set of fetch-log rows to a ``StationStore``
+holding the load's observations, quarantine and load status.  A station is
+replaced only when the set holds an ok download newer (``requested_at``, then
+``fetch_id``) than the one it was loaded from, so applying the same set twice
+changes nothing and an older download arriving late never replaces a newer
+one.  Each merge is one commit of the store.
+
+``refresh`` builds a table from the downloads before a cutoff and merges the
+rest into it; ``ResumableLoad`` runs the whole load as a sequence of such
+merges, one per period of download time, and picks up after the last commit
+when restarted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stationwise.operators.downloads import expected_current_downloads, lines_of_downloads
+from stationwise.operators.lines import LINE_COLUMNS, classify_lines, extract_data_lines
+from stationwise.plans.station_store import DEFAULT_BUCKETS, StationStore
+from stationwise.schema import PARSED_COLUMNS
+
+OBSERVATIONS_DDL = (
+    "station string, fetch_id bigint, line_no int, year int, month int, max_temp double, "
+    "min_temp double, air_frost int, rain double, sun double"
+)
+QUARANTINE_DDL = "station string, fetch_id bigint, line_no int, line string, reason string"
+LOAD_STATUS_DDL = (
+    "station string, loaded boolean, fetch_id bigint, requested_at timestamp, "
+    "n_rows bigint, n_rejected bigint"
+)
+LOAD_SCHEMAS = {
+    "observations": OBSERVATIONS_DDL,
+    "quarantine": QUARANTINE_DDL,
+    "load_status": LOAD_STATUS_DDL,
+}
+INITIAL_LABEL = "init"
+
+
+class LoadInterrupted(RuntimeError):
+    """The load stopped on request before committing a batch."""
+
+
+def open_load_store(
+    spark: SparkSession, root: str, n_buckets: int = DEFAULT_BUCKETS
+) -> StationStore:
+    return StationStore(spark, root, LOAD_SCHEMAS, n_buckets)
+
+
+def initialize(store: StationStore, manifest: DataFrame) -> None:
+    """First commit: every expected station, not loaded yet."""
+    if INITIAL_LABEL in store.labels():
+        return
+    status = manifest.select(
+        "station",
+        F.lit(False).alias("loaded"),
+        F.lit(None).cast("bigint").alias("fetch_id"),
+        F.lit(None).cast("timestamp").alias("requested_at"),
+        F.lit(0).cast("bigint").alias("n_rows"),
+        F.lit(0).cast("bigint").alias("n_rejected"),
+    )
+    store.replace_stations(manifest, {"load_status": status}, INITIAL_LABEL)
+
+
+def newer_downloads(
+    store: StationStore, manifest: DataFrame, fetch_log: DataFrame
+) -> DataFrame:
+    """Expected stations whose newest ok download in ``fetch_log`` is newer
+    than the download their rows in the store came from."""
+    candidates = expected_current_downloads(manifest, fetch_log)
+    held = store.read("load_status").select(
+        "station", F.col("fetch_id").alias("held_id"), F.col("requested_at").alias("held_at")
+    )
+    newer = F.col("held_id").isNull() | (
+        F.struct("requested_at", "fetch_id") > F.struct("held_at", "held_id")
+    )
+    return candidates.join(held, "station", "left").filter(newer).select(
+        "station", "fetch_id", "requested_at"
+    )
+
+
+def merge_downloads(
+    store: StationStore,
+    manifest: DataFrame,
+    fetch_log: DataFrame,
+    source_lines: DataFrame,
+    label: str,
+    commit: bool = True,
+):
+    """Replace the rows of every station that ``fetch_log`` holds a newer ok
+    download for, in one commit.  Returns the version, or None when nothing
+    was newer (or ``commit`` is False)."""
+    spark = store.spark
+    newer = newer_downloads(store, manifest, fetch_log)
+    staged_path = f"{store.root}/staged/{label}-{uuid.uuid4().hex[:8]}"
+    newer.write.parquet(f"{staged_path}/downloads")
+    newer = spark.read.parquet(f"{staged_path}/downloads")
+    if newer.isEmpty():
+        return None
+    parsed = classify_lines(extract_data_lines(lines_of_downloads(source_lines, newer)))
+    parsed.write.parquet(f"{staged_path}/lines")
+    parsed = spark.read.parquet(f"{staged_path}/lines")
+    counts = parsed.groupBy("fetch_id").agg(
+        F.count_if(F.col("reason").isNull()).alias("n_rows"),
+        F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
+    )
+    status = newer.join(counts, "fetch_id", "left").select(
+        "station",
+        F.lit(True).alias("loaded"),
+        "fetch_id",
+        "requested_at",
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce("n_rejected", F.lit(0)).cast("bigint").alias("n_rejected"),
+    )
+    rows = {
+        "observations": parsed.filter(F.col("reason").isNull()).select(*PARSED_COLUMNS),
+        "quarantine": parsed.filter(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason"),
+        "load_status": status,
+    }
+    return store.replace_stations(newer, rows, label, commit=commit)
+
+
+def refresh(
+    store: StationStore,
+    manifest: DataFrame,
+    fetch_log: DataFrame,
+    source_lines: DataFrame,
+    cutoff,
+) -> None:
+    """Build the table from downloads requested before ``cutoff`` (if the
+    store is new), then merge every station with an ok download at or after
+    it, as one commit."""
+    cutoff_col = F.lit(cutoff).cast("timestamp")
+    if not store.labels():
+        initialize(store, manifest)
+        merge_downloads(
+            store, manifest, fetch_log.filter(F.col("requested_at") < cutoff_col),
+            source_lines, "before-cutoff",
+        )
+    merge_downloads(
+        store, manifest, fetch_log.filter(F.col("requested_at") >= cutoff_col),
+        source_lines, "refresh",
+    )
+
+
+class ResumableLoad:
+    """The whole load as one commit per period of download time.
+
+    Downloads are taken in order of ``requested_at`` in batches of one
+    ``period`` (a ``date_trunc`` unit such as 'month' or 'day').  After each
+    batch the store commits; a restarted load skips the batches already
+    committed, and output of a batch that was not committed is never read.
+    """
+
+    def __init__(
+        self,
+        store: StationStore,
+        manifest: DataFrame,
+        fetch_log: DataFrame,
+        source_lines: DataFrame,
+        period: str = "month",
+    ):
+        self.store = store
+        self.manifest = manifest
+        self.fetch_log = fetch_log.withColumn(
+            "batch", F.date_format(F.date_trunc(period, "requested_at"), "yyyyMMddHHmmss")
+        )
+        self.source_lines = source_lines
+
+    def batches(self) -> list[str]:
+        """Batch labels in time order (one per period that has downloads)."""
+        rows = self.fetch_log.select("batch").distinct().orderBy("batch").collect()
+        return [r.batch for r in rows]
+
+    def pending(self) -> list[str]:
+        done = set(self.store.labels())
+        return [b for b in self.batches() if b not in done]
+
+    def run(self, stop_before_commit: int | None = None) -> None:
+        """Run the remaining batches.  With ``stop_before_commit=k`` the k-th
+        remaining batch (from 0) is written but not committed and the run
+        stops with ``LoadInterrupted``, as a crash just before the commit
+        would."""
+        initialize(self.store, self.manifest)
+        for i, label in enumerate(self.pending()):
+            interrupted = stop_before_commit is not None and i == stop_before_commit
+            part = self.fetch_log.filter(F.col("batch") == label).drop("batch")
+            version = merge_downloads(
+                self.store, self.manifest, part, self.source_lines, label,
+                commit=not interrupted,
+            )
+            if interrupted:
+                raise LoadInterrupted(f"stopped before committing batch {label}")
+            if version is None:
+                # Nothing newer in this period: record that it was processed.
+                self.store.mark_done(label)

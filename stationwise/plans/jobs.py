@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stationwise.operators import downloads, lines, observations
 from stationwise.operators.extremes import extreme_rows
-from stationwise.plans import reports
+from stationwise.plans import incremental, reports
 from stationwise.plans.ingest import (
     IncompleteLoadError,
     classify_current_files,
@@ -306,3 +306,51 @@ def observation_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     added = current.subtract(previous).withColumn("change", F.lit("added"))
     removed = previous.subtract(current).withColumn("change", F.lit("removed"))
     return added.unionByName(removed).select("station", "change", *OBSERVATION_COLUMNS[1:])
+
+
+# ------------------------------------------------------- incremental loads
+
+
+def _median_request_time(fetch_log: DataFrame):
+    """A cutoff inside the data: the approximate median ok request time."""
+    row = (
+        fetch_log.filter(F.col("status") == "ok")
+        .select(F.percentile_approx(F.unix_micros("requested_at"), 0.5).alias("m"))
+        .first()
+    )
+    return None if row.m is None else F.timestamp_micros(F.lit(row.m))
+
+
+def refresh_station_observations(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
+    """Build the observations table from downloads before ``cutoff`` (default:
+    the median ok request time), merge every station downloaded again at or
+    after it in one commit, apply the same merge again (a no-op), and return
+    the table."""
+    manifest, fetch_log, source_lines = _load_inputs(spark, tables_dir)
+    cutoff = cutoff if cutoff is not None else _median_request_time(fetch_log)
+    store = incremental.open_load_store(spark, new_output_dir(spark, "refreshed"))
+    incremental.refresh(store, manifest, fetch_log, source_lines, cutoff)
+    incremental.refresh(store, manifest, fetch_log, source_lines, cutoff)
+    return store.read("observations")
+
+
+def resume_ingest_after_stop(
+    spark: SparkSession, tables_dir: str, period: str = "quarter"
+) -> DataFrame:
+    """Run the load one committed batch per ``period`` of download time, stop
+    it just before the commit of its third batch, restart it to the end, and
+    return the observations table."""
+    manifest, fetch_log, source_lines = _load_inputs(spark, tables_dir)
+    root = new_output_dir(spark, "resumable-load")
+    first = incremental.ResumableLoad(
+        incremental.open_load_store(spark, root), manifest, fetch_log, source_lines, period
+    )
+    try:
+        first.run(stop_before_commit=2)
+    except incremental.LoadInterrupted:
+        pass
+    restarted = incremental.ResumableLoad(
+        incremental.open_load_store(spark, root), manifest, fetch_log, source_lines, period
+    )
+    restarted.run()
+    return restarted.store.read("observations")

@@ -1,0 +1,198 @@
+"""Station-keyed tables that can replace whole stations in one commit.
+
+The load's outputs (observations, quarantine, load status) are rewritten a
+station at a time when a newer download arrives.  With a table format such as
+Delta Lake this would be ``MERGE INTO``; without one, this module gives the
+same guarantees with plain Parquet and Spark's writers:
+
+* rows are bucketed by ``pmod(xxhash64(station), n_buckets)``, so replacing a
+  few stations rewrites only their buckets, never the whole table;
+* every change is a new *version* folder holding the new content of the
+  buckets it touched, for every dataset, plus the list of touched buckets;
+* a version counts only once its ``_committed`` marker exists; the marker is
+  written after all datasets, so a writer stopped at any point leaves either
+  the old table or the new one, never a mix;
+* nothing is ever deleted: an abandoned version is simply never read.
+
+Readers take, for each bucket, the newest committed version that touched it.
+"""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COMMIT_MARKER = "_committed"
+DEFAULT_BUCKETS = 64
+
+
+def station_bucket(n_buckets: int, station: str | Column = "station") -> Column:
+    c = F.col(station) if isinstance(station, str) else station
+    return F.pmod(F.xxhash64(c), F.lit(n_buckets)).cast("int")
+
+
+class _Files:
+    """Hadoop file-system access for listing folders and writing markers."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        jvm = spark._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def children(self, folder: str) -> list[str]:
+        p = self._path(folder)
+        if not self._fs.exists(p):
+            return []
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(p))
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def touch(self, path: str) -> None:
+        self._fs.create(self._path(path), False).close()
+
+    def mkdirs(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+
+@dataclass(frozen=True)
+class Version:
+    number: int
+    folder: str
+    label: str
+
+
+class StationStore:
+    """A set of station-bucketed datasets sharing one commit history.
+
+    ``schemas`` maps each dataset name to its DDL schema; every dataset has a
+    ``station`` column.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schemas: dict[str, str],
+        n_buckets: int = DEFAULT_BUCKETS,
+    ):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schemas = schemas
+        self.n_buckets = n_buckets
+        self._files = _Files(spark, self.root)
+
+    # ----------------------------------------------------------- history
+
+    def committed(self) -> list[Version]:
+        versions = []
+        for name in self._files.children(self.root):
+            if not name.startswith("v"):
+                continue
+            folder = f"{self.root}/{name}"
+            marks = [m for m in self._files.children(folder) if m.startswith(COMMIT_MARKER)]
+            if marks:
+                label = marks[0][len(COMMIT_MARKER) + 1 :]
+                versions.append(Version(int(name[1:].split("-")[0]), folder, label))
+        return sorted(versions, key=lambda v: v.number)
+
+    def latest(self) -> Version | None:
+        versions = self.committed()
+        return versions[-1] if versions else None
+
+    def labels(self) -> list[str]:
+        return [v.label for v in self.committed()]
+
+    def _bucket_owners(self) -> dict[int, Version]:
+        """For each bucket, the newest committed version that touched it."""
+        versions = self.committed()
+        if not versions:
+            return {}
+        paths = [f"{v.folder}/touched" for v in versions if self._files.exists(f"{v.folder}/touched")]
+        if not paths:
+            return {}
+        touched = self.spark.read.parquet(*paths)
+        newest = touched.groupBy("bucket").agg(F.max("version").alias("version")).collect()
+        by_number = {v.number: v for v in versions}
+        return {r.bucket: by_number[r.version] for r in newest}
+
+    # ------------------------------------------------------------- reads
+
+    def read(self, dataset: str, owners: dict[int, Version] | None = None) -> DataFrame:
+        """The current rows of ``dataset``."""
+        owners = self._bucket_owners() if owners is None else owners
+        paths = []
+        for bucket, version in sorted(owners.items()):
+            path = f"{version.folder}/{dataset}/bucket={bucket}"
+            if self._files.exists(path):
+                paths.append(path)
+        if not paths:
+            return self.spark.createDataFrame([], self.schemas[dataset])
+        return (
+            self.spark.read.schema(self.schemas[dataset])
+            .parquet(*paths)
+            .select(*[f.name for f in self.spark.createDataFrame([], self.schemas[dataset]).schema])
+        )
+
+    # ------------------------------------------------------------ writes
+
+    def _next_folder(self) -> tuple[int, str]:
+        latest = self.latest()
+        number = latest.number + 1 if latest else 0
+        return number, f"{self.root}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+
+    def mark_done(self, label: str) -> Version:
+        """Commit a version that changes no rows, recording ``label`` as done."""
+        number, folder = self._next_folder()
+        self._files.mkdirs(folder)
+        self._files.touch(f"{folder}/{COMMIT_MARKER}-{label}")
+        return Version(number, folder, label)
+
+    def replace_stations(
+        self,
+        stations: DataFrame,
+        new_rows: dict[str, DataFrame],
+        label: str,
+        commit: bool = True,
+    ) -> Version | None:
+        """Replace every row of the given stations, in every dataset, by
+        ``new_rows[dataset]`` (rows of those stations only), as one commit.
+
+        Returns the committed version, or None when ``stations`` is empty.
+        With ``commit=False`` everything is written except the marker, which
+        is what a writer stopped just before its commit leaves behind.
+        """
+        stations = stations.select("station").distinct()
+        touched = stations.select(station_bucket(self.n_buckets).alias("bucket")).distinct()
+        buckets = sorted(r.bucket for r in touched.collect())
+        if not buckets:
+            return None
+        number, folder = self._next_folder()
+        owners = self._bucket_owners()
+        in_touched = station_bucket(self.n_buckets).isin(buckets)
+        for dataset in self.schemas:
+            kept = (
+                self.read(dataset, owners)
+                .filter(in_touched)
+                .join(stations, "station", "left_anti")
+            )
+            fresh = new_rows.get(dataset)
+            content = kept if fresh is None else kept.unionByName(fresh.select(*kept.columns))
+            # Rebalance clusters rows by bucket for few files per bucket, and
+            # lets adaptive execution split a bucket holding a busy station.
+            (
+                content.withColumn("bucket", station_bucket(self.n_buckets))
+                .hint("rebalance", "bucket")
+                .write.partitionBy("bucket")
+                .parquet(f"{folder}/{dataset}")
+            )
+        self.spark.createDataFrame(
+            [(b, number) for b in buckets], "bucket int, version int"
+        ).coalesce(1).write.parquet(f"{folder}/touched")
+        if not commit:
+            return None
+        self._files.touch(f"{folder}/{COMMIT_MARKER}-{label}")
+        return Version(number, folder, label)
