@@ -64,7 +64,7 @@ def initialize(store: StationStore, manifest: DataFrame) -> None:
         F.lit(0).cast("bigint").alias("n_rows"),
         F.lit(0).cast("bigint").alias("n_rejected"),
     )
-    store.replace_stations(manifest, {"load_status": status}, INITIAL_LABEL)
+    store.replace(manifest, {"load_status": status}, INITIAL_LABEL)
 
 
 def newer_downloads(
@@ -84,32 +84,33 @@ def newer_downloads(
     )
 
 
-def merge_downloads(
+def replace_with_downloads(
     store: StationStore,
-    manifest: DataFrame,
-    fetch_log: DataFrame,
+    downloads: DataFrame,
     source_lines: DataFrame,
     label: str,
     commit: bool = True,
 ):
-    """Replace the rows of every station that ``fetch_log`` holds a newer ok
-    download for, in one commit.  Returns the version, or None when nothing
-    was newer (or ``commit`` is False)."""
+    """Replace every row of the stations in ``downloads`` (``station,
+    fetch_id, requested_at``) by the parsed lines of that download, in one
+    commit.  Returns the version, or None when ``downloads`` is empty (or
+    ``commit`` is False)."""
     spark = store.spark
-    newer = newer_downloads(store, manifest, fetch_log)
     staged_path = f"{store.root}/staged/{label}-{uuid.uuid4().hex[:8]}"
-    newer.write.parquet(f"{staged_path}/downloads")
-    newer = spark.read.parquet(f"{staged_path}/downloads")
-    if newer.isEmpty():
+    downloads.select("station", "fetch_id", "requested_at").write.parquet(
+        f"{staged_path}/downloads"
+    )
+    downloads = spark.read.parquet(f"{staged_path}/downloads")
+    if downloads.isEmpty():
         return None
-    parsed = classify_lines(extract_data_lines(lines_of_downloads(source_lines, newer)))
+    parsed = classify_lines(extract_data_lines(lines_of_downloads(source_lines, downloads)))
     parsed.write.parquet(f"{staged_path}/lines")
     parsed = spark.read.parquet(f"{staged_path}/lines")
     counts = parsed.groupBy("fetch_id").agg(
         F.count_if(F.col("reason").isNull()).alias("n_rows"),
         F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
     )
-    status = newer.join(counts, "fetch_id", "left").select(
+    status = downloads.join(counts, "fetch_id", "left").select(
         "station",
         F.lit(True).alias("loaded"),
         "fetch_id",
@@ -122,7 +123,22 @@ def merge_downloads(
         "quarantine": parsed.filter(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason"),
         "load_status": status,
     }
-    return store.replace_stations(newer, rows, label, commit=commit)
+    return store.replace(downloads, rows, label, commit=commit)
+
+
+def merge_downloads(
+    store: StationStore,
+    manifest: DataFrame,
+    fetch_log: DataFrame,
+    source_lines: DataFrame,
+    label: str,
+    commit: bool = True,
+):
+    """Replace the rows of every station that ``fetch_log`` holds a newer ok
+    download for, in one commit.  Returns the version, or None when nothing
+    was newer (or ``commit`` is False)."""
+    newer = newer_downloads(store, manifest, fetch_log)
+    return replace_with_downloads(store, newer, source_lines, label, commit)
 
 
 def refresh(

@@ -29,8 +29,9 @@ COMMIT_MARKER = "_committed"
 DEFAULT_BUCKETS = 64
 
 
-def station_bucket(n_buckets: int, station: str | Column = "station") -> Column:
-    c = F.col(station) if isinstance(station, str) else station
+def station_bucket(n_buckets: int, key: str | Column = "station") -> Column:
+    """The bucket of a row: ``pmod(xxhash64(key), n_buckets)``."""
+    c = F.col(key) if isinstance(key, str) else key
     return F.pmod(F.xxhash64(c), F.lit(n_buckets)).cast("int")
 
 
@@ -66,10 +67,11 @@ class Version:
 
 
 class StationStore:
-    """A set of station-bucketed datasets sharing one commit history.
+    """A set of key-bucketed datasets sharing one commit history.
 
-    ``schemas`` maps each dataset name to its DDL schema; every dataset has a
-    ``station`` column.
+    ``schemas`` maps each dataset name to its DDL schema; every dataset has
+    the ``key`` column (by default ``station``), and rows are replaced a key
+    at a time.
     """
 
     def __init__(
@@ -78,7 +80,9 @@ class StationStore:
         root: str,
         schemas: dict[str, str],
         n_buckets: int = DEFAULT_BUCKETS,
+        key: str = "station",
     ):
+        self.key = key
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = schemas
@@ -151,40 +155,40 @@ class StationStore:
         self._files.touch(f"{folder}/{COMMIT_MARKER}-{label}")
         return Version(number, folder, label)
 
-    def replace_stations(
+    def replace(
         self,
-        stations: DataFrame,
+        keys: DataFrame,
         new_rows: dict[str, DataFrame],
         label: str,
         commit: bool = True,
     ) -> Version | None:
-        """Replace every row of the given stations, in every dataset, by
-        ``new_rows[dataset]`` (rows of those stations only), as one commit.
+        """Replace every row of the given keys, in every dataset, by
+        ``new_rows[dataset]`` (rows of those keys only), as one commit.
 
-        Returns the committed version, or None when ``stations`` is empty.
+        Returns the committed version, or None when ``keys`` is empty.
         With ``commit=False`` everything is written except the marker, which
         is what a writer stopped just before its commit leaves behind.
         """
-        stations = stations.select("station").distinct()
-        touched = stations.select(station_bucket(self.n_buckets).alias("bucket")).distinct()
+        keys = keys.select(self.key).distinct()
+        touched = keys.select(station_bucket(self.n_buckets, self.key).alias("bucket")).distinct()
         buckets = sorted(r.bucket for r in touched.collect())
         if not buckets:
             return None
         number, folder = self._next_folder()
         owners = self._bucket_owners()
-        in_touched = station_bucket(self.n_buckets).isin(buckets)
+        in_touched = station_bucket(self.n_buckets, self.key).isin(buckets)
         for dataset in self.schemas:
             kept = (
                 self.read(dataset, owners)
                 .filter(in_touched)
-                .join(stations, "station", "left_anti")
+                .join(keys, self.key, "left_anti")
             )
             fresh = new_rows.get(dataset)
             content = kept if fresh is None else kept.unionByName(fresh.select(*kept.columns))
             # Rebalance clusters rows by bucket for few files per bucket, and
             # lets adaptive execution split a bucket holding a busy station.
             (
-                content.withColumn("bucket", station_bucket(self.n_buckets))
+                content.withColumn("bucket", station_bucket(self.n_buckets, self.key))
                 .hint("rebalance", "bucket")
                 .write.partitionBy("bucket")
                 .parquet(f"{folder}/{dataset}")

@@ -1,0 +1,44 @@
+"""Exactly-once upserts of streaming results into a ``StationStore``.
+
+A stateful streaming aggregation in ``update`` mode emits, per micro-batch,
+the complete current row of every key that changed.  ``keyed_upsert``
+replaces those keys in the store as one commit labelled with the micro-batch
+id; a micro-batch replayed after a restart finds its label committed and does
+nothing, so no key is ever applied twice.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from stationwise.plans.station_store import StationStore
+
+
+def batch_label(batch_id: int) -> str:
+    return f"batch{batch_id:012d}"
+
+
+def stage_batch(batch: DataFrame, root: str, label: str) -> DataFrame:
+    """Write a micro-batch once and return the written copy, so the batch's
+    plan (and any state it updates) runs exactly once however often the rows
+    are used afterwards."""
+    path = f"{root.rstrip('/')}/staged/{label}-{uuid.uuid4().hex[:8]}"
+    batch.write.parquet(path)
+    return batch.sparkSession.read.parquet(path)
+
+
+def keyed_upsert(store: StationStore, dataset: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function replacing the batch's keys in ``dataset``."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        label = batch_label(batch_id)
+        if label in store.labels():
+            return
+        rows = stage_batch(batch, store.root, label)
+        if store.replace(rows, {dataset: rows}, label) is None:
+            store.mark_done(label)
+
+    return apply
