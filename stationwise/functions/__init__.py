@@ -8,6 +8,7 @@ from stationwise.functions.line_grammar import (
     reject_reason,
     tokens,
     trimmed,
+    typed_tokens,
 )
 from stationwise.functions.missing import missing_to_null
 
@@ -20,4 +21,5 @@ __all__ = [
     "reject_reason",
     "tokens",
     "trimmed",
+    "typed_tokens",
 ]

@@ -26,10 +26,11 @@ from stationwise.schema import (
 )
 
 # Characters removed by trimming: every code point up to and including space.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CHARACTERS = "".join(chr(c) for c in range(0x21))
 
 # A token that is a whole number, and one that is a plain decimal number
-# (NaN, Infinity, hex and suffixed forms are not numbers here).
+# (NaN, Infinity, hex and suffixed forms are not numbers here).  Ints must
+# also fit in 32 bits, which the cast checks.
 INT_TOKEN = r"^[+-]?[0-9]+$"
 DOUBLE_TOKEN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -53,18 +54,20 @@ REQUIRED_TOKENS = 6
 
 def trimmed(line: Column) -> Column:
     """The line without leading and trailing characters up to U+0020."""
-    return F.regexp_replace(line, _EDGE_CONTROL, "")
+    return F.btrim(line, F.lit(EDGE_CHARACTERS))
 
 
 def tokens(line: Column) -> Column:
     """The cleaned value tokens of a line, as ``array<string>``.
 
-    An empty or blank line gives an empty array.
+    Only the run-of-spaces step needs a regular expression; trimming, flag
+    removal, the missing-value rewrite and dropping trailing separators are
+    plain string functions.  An empty or blank line gives an empty array.
     """
     s = F.regexp_replace(trimmed(line), " +", ",")
-    s = F.regexp_replace(s, "[#*]", "")
+    s = F.translate(s, "#*", "")
     s = F.replace(s, F.lit("---"), F.lit(str(MISSING_CODE)))
-    s = F.regexp_replace(s, ",+$", "")
+    s = F.rtrim(s, F.lit(","))
     return F.when(s == "", F.array().cast("array<string>")).otherwise(F.split(s, ",", -1))
 
 
@@ -76,11 +79,12 @@ def is_marker(token_array: Column) -> Column:
 def may_be_marker(line: Column) -> Column:
     """Cheap necessary condition for ``is_marker(tokens(line))``.
 
-    Cleaning only removes characters, so a marker line holds the letters
-    d, e, g, c in that order.  Used to skip tokenizing most lines when only the
-    marker is wanted.
+    Cleaning only deletes ``#`` and ``*`` inside a token, so a line whose
+    second token is ``degC`` contains ``degc`` once those flags are deleted
+    and the line is lower-cased.  Used to skip tokenizing most lines when only
+    the marker is wanted.
     """
-    return F.lower(line).like("%d%e%g%c%")
+    return F.lower(F.translate(line, "#*", "")).contains(MARKER_UNIT)
 
 
 def is_footer(line: Column) -> Column:
@@ -88,46 +92,51 @@ def is_footer(line: Column) -> Column:
     return F.lower(trimmed(line)) == FOOTER_TEXT
 
 
-def _valid(token: Column, kind: str) -> Column:
-    if kind == "int":
-        return token.rlike(INT_TOKEN) & token.try_cast("int").isNotNull()
-    return token.rlike(DOUBLE_TOKEN) & token.try_cast("double").isNotNull()
+def _typed(token: Column, kind: str) -> Column:
+    """The token as ``kind`` when it is a plain number of that kind, else NULL."""
+    pattern = INT_TOKEN if kind == "int" else DOUBLE_TOKEN
+    return F.when(token.rlike(pattern), token.try_cast(kind))
 
 
-def _value(token: Column, kind: str) -> Column:
-    typed = token.try_cast(kind)
-    return F.when(_valid(token, kind) & (typed != F.lit(MISSING_CODE)), typed)
+def typed_tokens(token_array: Column) -> list[Column]:
+    """``n_tokens`` and the first seven tokens typed (``v_year`` ...), each
+    NULL when absent or not a number of its type.  Computing these once and
+    deriving both the values and the reject reason from them keeps every
+    regular expression and cast to one evaluation per token."""
+    return [F.size(token_array).alias("n_tokens")] + [
+        _typed(F.get(token_array, i), kind).alias(f"v_{name}")
+        for i, (name, kind) in enumerate(VALUE_TOKENS)
+    ]
 
 
-def observation_values(token_array: Column) -> list[Column]:
-    """The seven typed values of a data line, NULL where missing or absent."""
+def observation_values() -> list[Column]:
+    """The seven values of a data line from ``typed_tokens``, NULL where
+    missing or absent."""
     return [
-        _value(F.get(token_array, i), kind).alias(name)
-        for i, (name, kind) in enumerate(VALUE_TOKENS)
+        F.when(F.col(f"v_{name}") != F.lit(MISSING_CODE), F.col(f"v_{name}")).alias(name)
+        for name, _ in VALUE_TOKENS
     ]
 
 
-def reject_reason(token_array: Column) -> Column:
-    """Why a data line cannot become an observation, or NULL when it can.
+def reject_reason() -> Column:
+    """Why a data line cannot become an observation, from ``typed_tokens``,
+    or NULL when it can.
 
     First match wins: fewer than six tokens; any of tokens 1-7 present but not
     a number of its type; year or month missing.
     """
-    n = F.size(token_array)
+    n = F.col("n_tokens")
     bad = None
-    for i, (_, kind) in enumerate(VALUE_TOKENS):
-        token = F.get(token_array, i)
-        invalid = ~_valid(token, kind)
+    for i, (name, _) in enumerate(VALUE_TOKENS):
+        invalid = F.col(f"v_{name}").isNull()
         if i >= REQUIRED_TOKENS:
             invalid = (n > i) & invalid
         bad = invalid if bad is None else bad | invalid
-    year = F.get(token_array, 0).try_cast("int")
-    month = F.get(token_array, 1).try_cast("int")
     return (
         F.when(n < REQUIRED_TOKENS, F.lit(REASON_TOO_FEW_FIELDS))
         .when(bad, F.lit(REASON_BAD_NUMBER))
         .when(
-            (year == F.lit(MISSING_CODE)) | (month == F.lit(MISSING_CODE)),
+            (F.col("v_year") == F.lit(MISSING_CODE)) | (F.col("v_month") == F.lit(MISSING_CODE)),
             F.lit(REASON_MISSING_KEY),
         )
     )

@@ -57,7 +57,8 @@ def extremes_with_kind(
         aggs.append(F.min(value).alias("_min"))
     base = df if "max" in kinds else df.filter(F.col(value).isNotNull())
     ext = base.groupBy(*[F.col(k).alias(f"_by_{i}") for i, k in enumerate(by)]).agg(*aggs)
-    joined = base.join(bounded_broadcast(ext), _keys_match(base, ext, by), "inner")
+    ext = bounded_broadcast(ext)
+    joined = base.join(ext, _keys_match(base, ext, by), "inner")
     v = F.col(value)
     kind_flags = []
     if "max" in kinds:

@@ -23,6 +23,7 @@ from stationwise.functions.line_grammar import (
     observation_values,
     reject_reason,
     tokens,
+    typed_tokens,
 )
 from stationwise.schema import PARSED_COLUMNS
 from stationwise.session import bounded_broadcast
@@ -41,17 +42,21 @@ def file_markers(lines: DataFrame) -> DataFrame:
     )
 
 
-def extract_data_lines(lines: DataFrame) -> DataFrame:
+def extract_data_lines(lines: DataFrame, markers: DataFrame | None = None) -> DataFrame:
     """Data lines of each file: after the units line, without the footer.
 
     Input and output columns: ``station, fetch_id, line_no, line``; one row per
-    ``(fetch_id, line_no)``.
+    ``(fetch_id, line_no)``.  ``markers`` may pass in ``file_markers(lines)``
+    when the caller already computed it.
     """
-    markers = bounded_broadcast(file_markers(lines))
+    markers = bounded_broadcast(file_markers(lines) if markers is None else markers)
     data = lines.select(*LINE_COLUMNS).join(markers, "fetch_id").filter(
         (F.col("line_no") > F.col("marker_line_no")) & ~is_footer(F.col("line"))
     )
-    return data.select(*LINE_COLUMNS).dropDuplicates(["fetch_id", "line_no"])
+    # Rows equal in (fetch_id, line_no) are exact copies, so a distinct over
+    # the four columns drops them; unlike dropDuplicates it needs no
+    # aggregation buffer, so it stays a hash aggregate with map-side combine.
+    return data.select(*LINE_COLUMNS).distinct()
 
 
 def normalize_tokens(data_lines: DataFrame) -> DataFrame:
@@ -65,11 +70,14 @@ def classify_lines(data_lines: DataFrame) -> DataFrame:
     """Every data line with its typed values and ``reason`` (NULL when the
     line is a valid observation)."""
     tokenized = data_lines.select(*LINE_COLUMNS, tokens(F.col("line")).alias("tokens"))
-    return tokenized.select(
-        *LINE_COLUMNS,
-        reject_reason(F.col("tokens")).alias("reason"),
-        *observation_values(F.col("tokens")),
+    # The typed tokens come out of a one-row generator.  A filter on the
+    # reason (accepted or rejected lines) can then not be pushed below it,
+    # which would copy the whole tokenizing expression into the filter once
+    # per token; this way every token is cleaned and typed exactly once.
+    typed = tokenized.select(
+        *LINE_COLUMNS, F.inline(F.array(F.struct(*typed_tokens(F.col("tokens")))))
     )
+    return typed.select(*LINE_COLUMNS, reject_reason().alias("reason"), *observation_values())
 
 
 def accepted(classified: DataFrame) -> DataFrame:
@@ -106,14 +114,14 @@ def download_structure(lines: DataFrame) -> DataFrame:
     One row per ``fetch_id``: its station, distinct lines, marker position,
     number of data lines, whether a footer appears, and rejected data lines.
     """
-    markers = file_markers(lines)
+    markers = bounded_broadcast(file_markers(lines))
     per_file = lines.groupBy("fetch_id").agg(
         F.max("station").alias("station"),
         F.count_distinct("line_no").alias("n_lines"),
         F.bool_or(is_footer(F.col("line"))).alias("has_footer"),
     )
     data_counts = (
-        classify_lines(extract_data_lines(lines))
+        classify_lines(extract_data_lines(lines, markers))
         .groupBy("fetch_id")
         .agg(
             F.count(F.lit(1)).alias("n_data_lines"),

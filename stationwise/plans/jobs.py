@@ -26,7 +26,7 @@ from stationwise.plans.ingest import (
     write_parsed_lines,
 )
 from stationwise.schema import OBSERVATION_COLUMNS
-from stationwise.session import bounded_broadcast, new_output_dir
+from stationwise.session import bounded_broadcast, materialize, new_output_dir
 from stationwise.sources.tables import (
     read_fetch_log,
     read_manifest,
@@ -150,9 +150,15 @@ def station_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_status(manifest, current, classified)
 
 
+def _ingested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations of a fresh load, written once and read back."""
+    out = run_ingest(spark, *_load_inputs(spark, tables_dir), new_output_dir(spark, "ingest"))
+    return out.observations()
+
+
 def ingested_rain_max_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's wettest month(s), from freshly ingested files."""
-    obs = ingest_observations(*_load_inputs(spark, tables_dir))
+    obs = _ingested(spark, tables_dir)
     return extreme_rows(
         obs.select("station", "line_no", "year", "month", "rain"), "rain", "max", by=["station"]
     )
@@ -233,7 +239,7 @@ def monthly_records_vs_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     left = observations.calendar_months(
         observations.merge_revisions(read_monthly_records(spark, tables_dir))
     ).select(*OBSERVATION_COLUMNS)
-    files = observations.calendar_months(ingest_observations(*_load_inputs(spark, tables_dir)))
+    files = observations.calendar_months(_ingested(spark, tables_dir))
     last_line = F.max(F.struct("line_no", *OBSERVATION_COLUMNS[3:])).alias("w")
     right = (
         files.groupBy("station", "year", "month")
@@ -301,6 +307,7 @@ def observation_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     tagged = parsed.join(bounded_broadcast(pairs.select("fetch_id", "role")), "fetch_id")
     cols = ["station", *OBSERVATION_COLUMNS[1:]]
+    tagged = materialize(tagged.select("role", *cols).distinct(), "revision-tuples")
     current = tagged.filter(F.col("role") == "current").select(*cols)
     previous = tagged.filter(F.col("role") == "previous").select(*cols)
     added = current.subtract(previous).withColumn("change", F.lit("added"))

@@ -39,19 +39,26 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def materialize(df: DataFrame, name: str = "staged") -> DataFrame:
+    """Write ``df`` once to a fresh folder under the checkpoint directory and
+    return the written copy.
 
-    Only ``max_rows + 1`` rows are ever counted, so the check costs one pass
-    over a small table and stops early on a large one.
+    Used where a result is read more than once (a size check and a join, or
+    several reports): the plan above it runs exactly once, and the lineage is
+    cut, so a lost executor recomputes from the written copy.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is within the bound, else ``df``.
+    """``df`` materialized once, marked for broadcast when it has at most
+    ``max_rows`` rows.
 
     Beyond the bound the join planner is left free to shuffle both sides (and
     adaptive execution to split skewed partitions).
     """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    staged = materialize(df, "lookup")
+    return F.broadcast(staged) if staged.count() <= max_rows else staged
