@@ -65,7 +65,7 @@ def tokens(line: Column) -> Column:
     plain string functions.  An empty or blank line gives an empty array.
     """
     s = F.regexp_replace(trimmed(line), " +", ",")
-    s = F.translate(s, "#*", "")
+    s = F.replace(F.replace(s, F.lit("#"), F.lit("")), F.lit("*"), F.lit(""))
     s = F.replace(s, F.lit("---"), F.lit(str(MISSING_CODE)))
     s = F.rtrim(s, F.lit(","))
     return F.when(s == "", F.array().cast("array<string>")).otherwise(F.split(s, ",", -1))
@@ -80,11 +80,13 @@ def may_be_marker(line: Column) -> Column:
     """Cheap necessary condition for ``is_marker(tokens(line))``.
 
     Cleaning only deletes ``#`` and ``*`` inside a token, so a line whose
-    second token is ``degC`` contains ``degc`` once those flags are deleted
-    and the line is lower-cased.  Used to skip tokenizing most lines when only
-    the marker is wanted.
+    second token is ``degC`` holds, lower-cased, either ``degc`` itself or
+    (when it has flags) the letters d, e, g, c with only flags between them.
+    Used to skip tokenizing most lines when only the marker is wanted.
     """
-    return F.lower(F.translate(line, "#*", "")).contains(MARKER_UNIT)
+    low = F.lower(line)
+    flagged = line.contains("#") | line.contains("*")
+    return low.contains(MARKER_UNIT) | (flagged & low.rlike("d[#*]*e[#*]*g[#*]*c"))
 
 
 def is_footer(line: Column) -> Column:
