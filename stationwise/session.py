@@ -8,6 +8,7 @@ reach and which survives the loss of any one executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,15 +21,22 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory; jobs write their tables below it."""
-    jsc = spark.sparkContext._jsc
-    current = jsc.getCheckpointDir()
+    """The session's checkpoint directory; jobs write their tables below it.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``, storage all
+    executors share).  A ``local`` session, where driver and executors are
+    one process, gets a fresh temporary folder when none is configured.
+    """
+    sc = spark.sparkContext
+    current = sc._jsc.getCheckpointDir()
     if current.isPresent():
         return current.get()
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and sc.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="stationwise-")
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return jsc.getCheckpointDir().get()
+        sc.setCheckpointDir(configured)
+        return sc._jsc.getCheckpointDir().get()
     raise RuntimeError(
         "spark.checkpoint.dir is not set: set it to a folder every executor can reach"
     )

@@ -9,7 +9,10 @@ whatever order micro-batches arrive in.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -71,6 +74,10 @@ def merged_revisions(records: DataFrame) -> DataFrame:
 
 MAX_CANDIDATE_SCHEMA = "station string, year int, month int, rain double"
 
+# The pandas function below runs on Python workers; shipping this module by
+# value means workers need only pandas, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _keep_running_max(key, batches, state):
     """Rows of one station that could still be at its maximum rain.
