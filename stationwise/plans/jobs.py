@@ -296,6 +296,8 @@ station_extremes_summary = _report(reports.station_extremes_summary)
 overall_extremes_summary = _report(reports.overall_extremes_summary)
 approx_rain_quantiles_by_station = _report(reports.rain_quantiles_by_station)
 approx_stations_by_year = _report(reports.stations_by_year)
+station_month_climatology = _report(reports.station_month_climatology)
+annual_station_totals = _report(reports.annual_station_totals)
 
 
 def observation_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:

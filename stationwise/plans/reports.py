@@ -216,3 +216,30 @@ CLIMATE_REPORTS = {
     "sun_max_by_station": sun_max_by_station,
     "sun_min_by_station": sun_min_by_station,
 }
+
+
+def station_month_climatology(obs: DataFrame) -> DataFrame:
+    """Long-term normals: per station and calendar month (1-12), how many
+    observations there are and the mean of each temperature, rain and
+    sunshine over the years that have a value."""
+    months = obs.filter(F.col("month").between(1, 12))
+    return months.groupBy("station", "month").agg(
+        F.count(F.lit(1)).alias("n_obs"),
+        F.avg("max_temp").alias("mean_max_temp"),
+        F.avg("min_temp").alias("mean_min_temp"),
+        F.avg("rain").alias("mean_rain"),
+        F.avg("sun").alias("mean_sun"),
+    )
+
+
+def annual_station_totals(obs: DataFrame) -> DataFrame:
+    """Per station and year: total rain and sunshine over the months that
+    have a value, how many distinct months (1-12) have each, and whether the
+    year is complete (all twelve months have rain)."""
+    months = obs.filter(F.col("month").between(1, 12))
+    return months.groupBy("station", "year").agg(
+        F.sum("rain").alias("total_rain"),
+        F.count_distinct(F.when(F.col("rain").isNotNull(), F.col("month"))).alias("rain_months"),
+        F.sum("sun").alias("total_sun"),
+        F.count_distinct(F.when(F.col("sun").isNotNull(), F.col("month"))).alias("sun_months"),
+    ).withColumn("complete_year", F.col("rain_months") == 12)
