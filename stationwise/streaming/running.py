@@ -82,22 +82,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def _keep_running_max(key, batches, state):
     """Rows of one station that could still be at its maximum rain.
 
-    State is the station's running maximum.  A row is emitted when it equals
-    the new running maximum; rows without rain are emitted only while the
-    station has no rain value at all.  Rows below the maximum are dropped
-    for good, since the maximum only grows.
+    State is the station's running maximum.  Arrow batches of the station's
+    new rows are scanned one at a time, keeping only candidates: rows equal
+    to the running maximum, and rows without rain while the station has no
+    rain value at all.  Rows below the maximum are dropped for good, since
+    the maximum only grows, so memory holds candidates, never the group.
     """
-    pdf = pd.concat(list(batches), ignore_index=True)
     best = state.get[0] if state.exists else None
-    batch_max = pdf["rain"].max()
-    if pd.notna(batch_max) and (best is None or batch_max > best):
-        best = float(batch_max)
-    if best is None:
-        out = pdf[pdf["rain"].isna()]
-    else:
+    kept = []
+    for pdf in batches:
+        batch_max = pdf["rain"].max()
+        if pd.notna(batch_max) and (best is None or batch_max > best):
+            best = float(batch_max)
+            kept = [k[k["rain"] == best] for k in kept]
+        kept.append(pdf[pdf["rain"].isna()] if best is None else pdf[pdf["rain"] == best])
+    if best is not None:
         state.update((best,))
-        out = pdf[pdf["rain"] == best]
-    yield out[["station", "year", "month", "rain"]]
+    for part in kept:
+        if len(part):
+            yield part[["station", "year", "month", "rain"]]
 
 
 def rain_max_candidates(records: DataFrame) -> DataFrame:
