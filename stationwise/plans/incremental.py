@@ -24,6 +24,7 @@ from stationwise.operators.downloads import expected_current_downloads, lines_of
 from stationwise.operators.lines import LINE_COLUMNS, classify_lines, extract_data_lines
 from stationwise.plans.station_store import DEFAULT_BUCKETS, StationStore
 from stationwise.schema import PARSED_COLUMNS
+from stationwise.session import scratch_scope, track_output
 
 OBSERVATIONS_DDL = (
     "station string, fetch_id bigint, line_no int, year int, month int, max_temp double, "
@@ -96,7 +97,7 @@ def replace_with_downloads(
     commit.  Returns the version, or None when ``downloads`` is empty (or
     ``commit`` is False)."""
     spark = store.spark
-    staged_path = f"{store.root}/staged/{label}-{uuid.uuid4().hex[:8]}"
+    staged_path = track_output(f"{store.root}/staged/{label}-{uuid.uuid4().hex[:8]}")
     downloads.select("station", "fetch_id", "requested_at").write.parquet(
         f"{staged_path}/downloads"
     )
@@ -137,8 +138,9 @@ def merge_downloads(
     """Replace the rows of every station that ``fetch_log`` holds a newer ok
     download for, in one commit.  Returns the version, or None when nothing
     was newer (or ``commit`` is False)."""
-    newer = newer_downloads(store, manifest, fetch_log)
-    return replace_with_downloads(store, newer, source_lines, label, commit)
+    with scratch_scope(store.spark):
+        newer = newer_downloads(store, manifest, fetch_log)
+        return replace_with_downloads(store, newer, source_lines, label, commit)
 
 
 def refresh(

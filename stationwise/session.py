@@ -9,7 +9,10 @@ reach and which survives the loss of any one executor.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,11 +45,52 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+_scopes = threading.local()
+
+
+def track_output(path: str) -> str:
+    """Record ``path`` in the innermost ``scratch_scope``, if any."""
+    stack = getattr(_scopes, "stack", None)
+    if stack:
+        stack[-1].append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete, on leaving the block, the scratch folders created inside it.
+
+    Only folders this process made in the block (staged batches, lookup
+    tables) are removed, never a path that came from an argument or from the
+    data.  Used around one micro-batch or one merge, after its commit, so a
+    long-running load does not pile up staging data.
+    """
+    stack = getattr(_scopes, "stack", None)
+    if stack is None:
+        stack = _scopes.stack = []
+    stack.append([])
+    try:
+        yield
+    finally:
+        created = stack.pop()
+        jvm = spark._jvm
+        conf = spark._jsc.hadoopConfiguration()
+        for path in created:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def new_scratch_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for intermediate data, removed at the end of the
+    enclosing ``scratch_scope`` (kept when there is none)."""
+    return track_output(new_output_dir(spark, name))
+
+
 def materialize(df: DataFrame, name: str = "staged") -> DataFrame:
     """Write ``df`` once to a fresh folder under the checkpoint directory and
     return the written copy.
@@ -56,7 +100,7 @@ def materialize(df: DataFrame, name: str = "staged") -> DataFrame:
     cut, so a lost executor recomputes from the written copy.
     """
     spark = df.sparkSession
-    path = new_output_dir(spark, name)
+    path = new_scratch_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
 

@@ -30,6 +30,7 @@ from stationwise.operators.lines import LINE_COLUMNS, classify_lines, extract_da
 from stationwise.plans.incremental import initialize, open_load_store, replace_with_downloads
 from stationwise.plans.station_store import DEFAULT_BUCKETS, StationStore, station_bucket
 from stationwise.schema import FETCH_LOG, SOURCE_LINES
+from stationwise.session import scratch_scope
 from stationwise.streaming.sources import run_to_end
 from stationwise.streaming.upsert import batch_label, stage_batch
 
@@ -114,7 +115,10 @@ class IngestStream:
         label = batch_label(batch_id)
         if label in self.store.labels():
             return
-        batch = stage_batch(batch, self.root, label)
+        with scratch_scope(self.spark):
+            self._apply(stage_batch(batch, self.root, label), label)
+
+    def _apply(self, batch: DataFrame, label: str) -> None:
         self.landed.append(batch)
         initialize(self.store, self.manifest)
         touched = batch.select("station").distinct()
@@ -170,7 +174,10 @@ class QuarantineStream:
         label = batch_label(batch_id)
         if label in self.store.labels():
             return
-        batch = stage_batch(batch, self.root, label)
+        with scratch_scope(self.spark):
+            self._apply(stage_batch(batch, self.root, label), label)
+
+    def _apply(self, batch: DataFrame, label: str) -> None:
         self.landed.append(batch)
         touched = batch.select("fetch_id").distinct()
         lines = lines_of_downloads(self.landed.lines(touched), touched)

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from stationwise.plans.station_store import StationStore
+from stationwise.session import scratch_scope, track_output
 
 
 def batch_label(batch_id: int) -> str:
@@ -25,7 +26,7 @@ def stage_batch(batch: DataFrame, root: str, label: str) -> DataFrame:
     """Write a micro-batch once and return the written copy, so the batch's
     plan (and any state it updates) runs exactly once however often the rows
     are used afterwards."""
-    path = f"{root.rstrip('/')}/staged/{label}-{uuid.uuid4().hex[:8]}"
+    path = track_output(f"{root.rstrip('/')}/staged/{label}-{uuid.uuid4().hex[:8]}")
     batch.write.parquet(path)
     return batch.sparkSession.read.parquet(path)
 
@@ -37,8 +38,9 @@ def keyed_upsert(store: StationStore, dataset: str) -> Callable[[DataFrame, int]
         label = batch_label(batch_id)
         if label in store.labels():
             return
-        rows = stage_batch(batch, store.root, label)
-        if store.replace(rows, {dataset: rows}, label) is None:
-            store.mark_done(label)
+        with scratch_scope(store.spark):
+            rows = stage_batch(batch, store.root, label)
+            if store.replace(rows, {dataset: rows}, label) is None:
+                store.mark_done(label)
 
     return apply
