@@ -12,7 +12,10 @@ same guarantees with plain Parquet and Spark's writers:
 * a version counts only once its ``_committed`` marker exists; the marker is
   written after all datasets, so a writer stopped at any point leaves either
   the old table or the new one, never a mix;
-* nothing is ever deleted: an abandoned version is simply never read.
+* nothing is ever deleted: an abandoned version is simply never read;
+* every ``snapshot_every`` commits a *snapshot* version rewrites all buckets
+  and records every commit label so far, so readers start from the newest
+  committed snapshot and their work stays bounded however long the history.
 
 Readers take, for each bucket, the newest committed version that touched it.
 """
@@ -26,7 +29,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_committed"
+SNAPSHOT_TAG = "snap"
 DEFAULT_BUCKETS = 64
+DEFAULT_SNAPSHOT_EVERY = 100
 
 
 def station_bucket(n_buckets: int, key: str | Column = "station") -> Column:
@@ -64,6 +69,7 @@ class Version:
     number: int
     folder: str
     label: str
+    snapshot: bool = False
 
 
 class StationStore:
@@ -81,8 +87,10 @@ class StationStore:
         schemas: dict[str, str],
         n_buckets: int = DEFAULT_BUCKETS,
         key: str = "station",
+        snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
     ):
         self.key = key
+        self.snapshot_every = snapshot_every
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = schemas
@@ -92,23 +100,36 @@ class StationStore:
     # ----------------------------------------------------------- history
 
     def committed(self) -> list[Version]:
-        versions = []
+        """Committed versions from the newest committed snapshot on (all of
+        them when there is no snapshot), oldest first."""
+        names = []
         for name in self._files.children(self.root):
-            if not name.startswith("v"):
-                continue
+            if name.startswith("v") and name[1:9].isdigit():
+                names.append((int(name[1:9]), name))
+        versions = []
+        for number, name in sorted(names, reverse=True):
             folder = f"{self.root}/{name}"
             marks = [m for m in self._files.children(folder) if m.startswith(COMMIT_MARKER)]
-            if marks:
-                label = marks[0][len(COMMIT_MARKER) + 1 :]
-                versions.append(Version(int(name[1:].split("-")[0]), folder, label))
-        return sorted(versions, key=lambda v: v.number)
+            if not marks:
+                continue
+            snapshot = f"-{SNAPSHOT_TAG}-" in name
+            versions.append(Version(number, folder, marks[0][len(COMMIT_MARKER) + 1 :], snapshot))
+            if snapshot:
+                break
+        return versions[::-1]
 
     def latest(self) -> Version | None:
         versions = self.committed()
         return versions[-1] if versions else None
 
     def labels(self) -> list[str]:
-        return [v.label for v in self.committed()]
+        """Labels of every commit ever made, oldest first."""
+        versions = self.committed()
+        earlier: list[str] = []
+        if versions and versions[0].snapshot:
+            rows = self.spark.read.parquet(f"{versions[0].folder}/labels").orderBy("seq").collect()
+            earlier = [r.label for r in rows]
+        return earlier + [v.label for v in versions if not v.snapshot]
 
     def _bucket_owners(self) -> dict[int, Version]:
         """For each bucket, the newest committed version that touched it."""
@@ -143,16 +164,46 @@ class StationStore:
 
     # ------------------------------------------------------------ writes
 
-    def _next_folder(self) -> tuple[int, str]:
+    def _next_folder(self, snapshot: bool = False) -> tuple[int, str]:
         latest = self.latest()
         number = latest.number + 1 if latest else 0
-        return number, f"{self.root}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+        tag = f"-{SNAPSHOT_TAG}" if snapshot else ""
+        return number, f"{self.root}/v{number:08d}{tag}-{uuid.uuid4().hex[:8]}"
+
+    def snapshot(self, label: str) -> Version:
+        """Rewrite every bucket of every dataset as one new version that also
+        records all labels so far; later reads start here."""
+        labels = self.labels() + [label]
+        owners = self._bucket_owners()
+        number, folder = self._next_folder(snapshot=True)
+        for dataset in self.schemas:
+            (
+                self.read(dataset, owners)
+                .withColumn("bucket", station_bucket(self.n_buckets, self.key))
+                .hint("rebalance", "bucket")
+                .write.partitionBy("bucket")
+                .parquet(f"{folder}/{dataset}")
+            )
+        self.spark.createDataFrame(
+            [(b, number) for b in range(self.n_buckets)], "bucket int, version int"
+        ).coalesce(1).write.parquet(f"{folder}/touched")
+        self.spark.createDataFrame(
+            list(enumerate(labels)), "seq int, label string"
+        ).coalesce(1).write.parquet(f"{folder}/labels")
+        self._files.touch(f"{folder}/{COMMIT_MARKER}-{label}")
+        return Version(number, folder, label, True)
+
+    def _maybe_snapshot(self, label: str) -> None:
+        versions = self.committed()
+        if len(versions) >= self.snapshot_every:
+            self.snapshot(f"{label}-snapshot")
 
     def mark_done(self, label: str) -> Version:
         """Commit a version that changes no rows, recording ``label`` as done."""
         number, folder = self._next_folder()
         self._files.mkdirs(folder)
         self._files.touch(f"{folder}/{COMMIT_MARKER}-{label}")
+        self._maybe_snapshot(label)
         return Version(number, folder, label)
 
     def replace(
@@ -199,4 +250,5 @@ class StationStore:
         if not commit:
             return None
         self._files.touch(f"{folder}/{COMMIT_MARKER}-{label}")
+        self._maybe_snapshot(label)
         return Version(number, folder, label)

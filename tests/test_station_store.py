@@ -1,0 +1,41 @@
+"""The station store against a plain dictionary: replacements, snapshots,
+uncommitted writes and the label history."""
+
+import random
+
+from stationwise.plans.station_store import StationStore
+
+DDL = "station string, value bigint"
+
+
+def test_store_matches_a_dictionary(spark, scratch):
+    store = StationStore(spark, f"{scratch}/store", {"d": DDL}, n_buckets=4, snapshot_every=3)
+    rng = random.Random(3)
+    truth: dict[str, list[int]] = {}
+    labels = []
+    for step in range(8):
+        keys = sorted({f"st{rng.randrange(10)}" for _ in range(3)})
+        rows = [(k, step * 100 + i) for k in keys for i in range(rng.randrange(0, 3))]
+        for k in keys:
+            truth[k] = [v for kk, v in rows if kk == k]
+        label = f"step{step}"
+        store.replace(
+            spark.createDataFrame([(k,) for k in keys], "station string"),
+            {"d": spark.createDataFrame(rows, DDL)},
+            label,
+        )
+        labels.append(label)
+        if step == 4:
+            # A writer stopped before its commit: never visible.
+            store.replace(
+                spark.createDataFrame([("st0",), ("zz",)], "station string"),
+                {"d": spark.createDataFrame([("zz", 1)], DDL)},
+                "abandoned",
+                commit=False,
+            )
+        got = sorted((r.station, r.value) for r in store.read("d").collect())
+        assert got == sorted((k, v) for k, vs in truth.items() for v in vs)
+        assert [l for l in store.labels() if not l.endswith("-snapshot")] == labels
+        assert len(store.committed()) <= 4
+    assert any(v.snapshot for v in store.committed())
+    assert "abandoned" not in store.labels()
