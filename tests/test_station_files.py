@@ -2,8 +2,6 @@
 
 import os
 
-import pytest
-
 from stationwise.sources.station_files import read_station_files
 
 

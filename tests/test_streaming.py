@@ -3,7 +3,6 @@ micro-batches and delivered twice: the final tables equal the batch load."""
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from stationwise.operators.extremes import extreme_rows
