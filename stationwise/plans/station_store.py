@@ -226,14 +226,10 @@ class StationStore:
         if not buckets:
             return None
         number, folder = self._next_folder()
-        owners = self._bucket_owners()
-        in_touched = station_bucket(self.n_buckets, self.key).isin(buckets)
+        # Only the touched buckets' files are read and rewritten.
+        owners = {b: v for b, v in self._bucket_owners().items() if b in set(buckets)}
         for dataset in self.schemas:
-            kept = (
-                self.read(dataset, owners)
-                .filter(in_touched)
-                .join(keys, self.key, "left_anti")
-            )
+            kept = self.read(dataset, owners).join(keys, self.key, "left_anti")
             fresh = new_rows.get(dataset)
             content = kept if fresh is None else kept.unionByName(fresh.select(*kept.columns))
             # Rebalance clusters rows by bucket for few files per bucket, and
