@@ -236,30 +236,35 @@ def station_month_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_records_vs_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station-months where the merged earlier loads and the freshly ingested
     files disagree, or that only one side holds (stations on both sides)."""
-    left = observations.calendar_months(
+    measures = list(OBSERVATION_COLUMNS[3:])
+    key = ["station", "year", "month"]
+    records = observations.calendar_months(
         observations.merge_revisions(read_monthly_records(spark, tables_dir))
     ).select(*OBSERVATION_COLUMNS)
-    files = observations.calendar_months(_ingested(spark, tables_dir))
-    last_line = F.max(F.struct("line_no", *OBSERVATION_COLUMNS[3:])).alias("w")
-    right = (
-        files.groupBy("station", "year", "month")
+    last_line = F.max(F.struct("line_no", *measures)).alias("w")
+    files = (
+        observations.calendar_months(_ingested(spark, tables_dir))
+        .groupBy(*key)
         .agg(last_line)
-        .select("station", "year", "month", *[F.col(f"w.{m}").alias(m) for m in OBSERVATION_COLUMNS[3:]])
+        .select(*key, *[F.col(f"w.{m}").alias(m) for m in measures])
     )
-    shared = left.select("station").distinct().join(
-        right.select("station").distinct(), "station", "inner"
+    # Each side is used twice (its stations, then the comparison): write once.
+    records = materialize(records, "records-side")
+    files = materialize(files, "files-side")
+    shared = records.select("station").distinct().join(
+        files.select("station").distinct(), "station", "inner"
     )
-    left = left.join(shared, "station", "left_semi")
-    right = right.join(shared, "station", "left_semi")
-    key = ["station", "year", "month"]
-    measures = OBSERVATION_COLUMNS[3:]
-    l = left.select(*key, F.struct(*measures).alias("l"), F.lit(True).alias("in_l"))
-    r = right.select(*key, F.struct(*measures).alias("r"), F.lit(True).alias("in_r"))
-    j = l.join(r, key, "full")
+    records_side = records.join(shared, "station", "left_semi").select(
+        *key, F.struct(*measures).alias("rec"), F.lit(True).alias("in_records")
+    )
+    files_side = files.join(shared, "station", "left_semi").select(
+        *key, F.struct(*measures).alias("fil"), F.lit(True).alias("in_files")
+    )
+    j = records_side.join(files_side, key, "full")
     status = (
-        F.when(F.col("in_r").isNull(), "records_only")
-        .when(F.col("in_l").isNull(), "files_only")
-        .when(~F.col("l").eqNullSafe(F.col("r")), "differs")
+        F.when(F.col("in_files").isNull(), "records_only")
+        .when(F.col("in_records").isNull(), "files_only")
+        .when(~F.col("rec").eqNullSafe(F.col("fil")), "differs")
     )
     return j.select(*key, status.alias("status")).filter(F.col("status").isNotNull())
 
