@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from stationwise.sources.station_files import read_station_files
 
 
@@ -52,3 +54,35 @@ def test_round_trip_of_rendered_lines(spark, scratch):
         text = "".join(r[3] + "\n" for r in rows if r[1] == fetch_id)
         _write(scratch, fetch_id, station, text.encode())
     assert _lines(spark, scratch) == sorted(rows)
+
+
+def test_text_files_to_reports(spark, scratch):
+    """From made-up station files to the load, its quarantine and a report."""
+    import datetime as dt
+
+    from stationwise.plans import reports
+    from stationwise.plans.ingest import IncompleteLoadError, require_complete, run_ingest
+
+    header = "Made-up station\r\n   yyyy  mm   tmax    tmin      af    rain     sun\r\n              degC    degC    days      mm   hours\r\n"
+    _write(scratch + "/files", 1, "alpha", (header + "   2000   5   15.0   7.0   0   99.5   200.0\r\n"
+                                           "   2000   6   18.0*  9.0   0   99.5#\r\n"
+                                           "   2000   7   NaN    9.0   0   10.0\r\n").encode())
+    _write(scratch + "/files", 2, "alpha", (header + "   1999   1   5.0   1.0   9   1.0\r\n").encode())
+    _write(scratch + "/files", 3, "beta", (header + "   2001   1   5.0   1.0   9   ---   ---\r\nSite Closed\r\n").encode())
+    manifest = spark.createDataFrame([("alpha",), ("beta",), ("gamma",)], "station string")
+    fetch_log = spark.createDataFrame(
+        [(1, "alpha", dt.datetime(2024, 5, 1), "ok"), (2, "alpha", dt.datetime(2024, 1, 1), "ok"),
+         (3, "beta", dt.datetime(2024, 2, 1), "ok"), (4, "gamma", dt.datetime(2024, 2, 1), "timeout")],
+        "fetch_id bigint, station string, requested_at timestamp, status string")
+    out = run_ingest(spark, manifest, fetch_log, read_station_files(spark, scratch + "/files"), scratch + "/load")
+    obs = out.observations()
+    assert sorted((r.station, r.fetch_id, r.year, r.month) for r in obs.collect()) == [
+        ("alpha", 1, 2000, 5), ("alpha", 1, 2000, 6), ("beta", 3, 2001, 1)]
+    assert [(r.line_no, r.reason) for r in out.quarantine().collect()] == [(6, "bad_number")]
+    status = {r.station: (r.loaded, r.fetch_id, r.n_rows, r.n_rejected) for r in out.load_status().collect()}
+    assert status == {"alpha": (True, 1, 2, 1), "beta": (True, 3, 1, 0), "gamma": (False, None, 0, 0)}
+    with pytest.raises(IncompleteLoadError, match="gamma"):
+        require_complete(out.missing_stations())
+    wettest = reports.rain_max_by_station(obs.select("station", "year", "month", "rain"))
+    assert sorted(tuple(r) for r in wettest.collect()) == sorted(
+        [("alpha", 2000, 5, 99.5), ("alpha", 2000, 6, 99.5), ("beta", 2001, 1, None)], key=repr)
