@@ -40,7 +40,7 @@ def station_bucket(n_buckets: int, key: str | Column = "station") -> Column:
     return F.pmod(F.xxhash64(c), F.lit(n_buckets)).cast("int")
 
 
-class _Files:
+class HadoopFiles:
     """Hadoop file-system access for listing folders and writing markers."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -95,7 +95,7 @@ class StationStore:
         self.root = root.rstrip("/")
         self.schemas = schemas
         self.n_buckets = n_buckets
-        self._files = _Files(spark, self.root)
+        self._files = HadoopFiles(spark, self.root)
 
     # ----------------------------------------------------------- history
 

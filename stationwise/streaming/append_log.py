@@ -1,0 +1,47 @@
+"""An append-only table written one committed part per micro-batch.
+
+Each part is a Parquet folder named after its micro-batch label; it counts
+once its ``_committed`` marker exists.  A replayed micro-batch finds its label
+committed and writes nothing, and a part left without a marker by a stopped
+writer is never read, so every row is appended exactly once.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stationwise.plans.station_store import COMMIT_MARKER, HadoopFiles
+
+
+class AppendLog:
+    def __init__(self, spark: SparkSession, root: str, ddl: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.ddl = ddl
+        self._files = HadoopFiles(spark, self.root)
+
+    def _parts(self) -> dict[str, str]:
+        """Committed parts: label -> folder."""
+        parts = {}
+        for name in self._files.children(self.root):
+            folder = f"{self.root}/{name}"
+            for mark in self._files.children(folder):
+                if mark.startswith(COMMIT_MARKER):
+                    parts[mark[len(COMMIT_MARKER) + 1 :]] = folder
+        return parts
+
+    def labels(self) -> set[str]:
+        return set(self._parts())
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        folder = f"{self.root}/part-{label}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(folder)
+        self._files.touch(f"{folder}/{COMMIT_MARKER}-{label}")
+
+    def read(self) -> DataFrame:
+        folders = sorted(self._parts().values())
+        if not folders:
+            return self.spark.createDataFrame([], self.ddl)
+        return self.spark.read.schema(self.ddl).parquet(*folders)

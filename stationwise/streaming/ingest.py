@@ -27,10 +27,16 @@ from pyspark.sql import types as T
 
 from stationwise.operators.downloads import expected_current_downloads, lines_of_downloads
 from stationwise.operators.lines import LINE_COLUMNS, classify_lines, extract_data_lines
-from stationwise.plans.incremental import initialize, open_load_store, replace_with_downloads
+from stationwise.plans.incremental import (
+    QUARANTINE_DDL,
+    initialize,
+    open_load_store,
+    replace_with_downloads,
+)
 from stationwise.plans.station_store import DEFAULT_BUCKETS, StationStore, station_bucket
 from stationwise.schema import FETCH_LOG, SOURCE_LINES
 from stationwise.session import scratch_scope
+from stationwise.streaming.append_log import AppendLog
 from stationwise.streaming.sources import run_to_end
 from stationwise.streaming.upsert import batch_label, stage_batch
 
@@ -155,24 +161,25 @@ class IngestStream:
 
 
 class QuarantineStream:
-    """Keeps the quarantine of rejected data lines of every download current,
-    one version of a download's rejected lines per micro-batch that brought
-    its lines."""
+    """Append-only quarantine of the rejected data lines of every download.
+
+    A file's first units line can only move earlier as more of its lines
+    land, so its set of data lines only grows, and whether a data line is
+    rejected depends on its text alone: the rejected lines of a download only
+    ever grow.  Each micro-batch therefore appends exactly the rejected lines
+    of the downloads it touched that were not emitted before, and the sink is
+    never rewritten.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.store = StationStore(
-            spark,
-            f"{self.root}/table",
-            {"quarantine": "station string, fetch_id bigint, line_no int, line string, reason string"},
-            key="fetch_id",
-        )
+        self.log = AppendLog(spark, f"{self.root}/quarantine", QUARANTINE_DDL)
         self.landed = LandedTables(spark, f"{self.root}/landed")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
-        if label in self.store.labels():
+        if label in self.log.labels():
             return
         with scratch_scope(self.spark):
             self._apply(stage_batch(batch, self.root, label), label)
@@ -186,12 +193,12 @@ class QuarantineStream:
             .filter(F.col("reason").isNotNull())
             .select(*LINE_COLUMNS, "reason")
         )
-        if self.store.replace(touched, {"quarantine": rejects}, label) is None:
-            self.store.mark_done(label)
+        emitted = self.log.read().select("fetch_id", "line_no")
+        self.log.append(rejects.join(emitted, ["fetch_id", "line_no"], "left_anti"), label)
 
     def run(self, lines: DataFrame) -> None:
         writer = tag_streams(lines, None).writeStream.foreachBatch(self.handle)
         run_to_end(writer, f"{self.root}/checkpoint")
 
     def quarantine(self) -> DataFrame:
-        return self.store.read("quarantine")
+        return self.log.read()

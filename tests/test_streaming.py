@@ -93,3 +93,27 @@ def test_running_rain_max_and_counts_equal_batch(spark, scratch):
                .foreachBatch(keyed_upsert(store, "r")), f"{scratch}/ck2")
     counts = {r.station: r.measures for r in store.read("r").collect()}
     assert counts == {f"s{k}": 75 for k in range(4)}
+
+
+def test_quarantine_stream_appends_each_rejected_line_once(spark, scratch):
+    from stationwise.operators.lines import rejected_lines
+    from stationwise.streaming.ingest import QuarantineStream
+
+    # A made-up file whose real units line lands after a later one.
+    body = ["Made-up station", "notes", MARKER, "1990 1 1.0 0.5 0 1.0", "1990 2 1.0 0.5 0 bad",
+            "1990 3 1.0 0.5 0 1.0 2.0", "", "1990 4 NaN 0.5 0 1.0", "x DEGC y", "1990 5 1.0 0.5 0 1.0$"]
+    rows = [(7, "alpha", None, i + 1, l) for i, l in enumerate(body)]
+    land = f"{scratch}/landing"
+    _land(spark, [r for r in rows if r[3] >= 8], SOURCE_LINES, land, "a1")
+    job = QuarantineStream(spark, f"{scratch}/job")
+    run = lambda: job.run(read_landing(spark, f"{land}/*/*.parquet", "source_lines", 1))
+    run()
+    first = {(r.line_no, r.reason) for r in job.quarantine().collect()}
+    assert first == {(10, "bad_number")}
+    _land(spark, [r for r in rows if r[3] < 8], SOURCE_LINES, land, "b1")
+    _land(spark, rows, SOURCE_LINES, land, "b2")
+    run()
+    got = [(r.line_no, r.reason) for r in job.quarantine().collect()]
+    want = [(r.line_no, r.reason) for r in rejected_lines(spark.createDataFrame(rows, SOURCE_LINES)).collect()]
+    assert sorted(got) == sorted(want)
+    assert len(got) == len(set(got))
