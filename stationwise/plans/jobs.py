@@ -222,14 +222,17 @@ def duplicate_observation_keys(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def missing_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completeness per station: observations and how many lack each measure."""
     return observations.missing_value_counts(_records_obs(spark, tables_dir))
 
 
 def station_record_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last month of each station's record, its span and coverage."""
     return observations.record_span(_records_obs(spark, tables_dir))
 
 
 def station_month_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar months missing inside each station's record."""
     return observations.month_gaps(_records_obs(spark, tables_dir))
 
 

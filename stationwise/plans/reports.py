@@ -51,6 +51,7 @@ def month_mean_temp(obs: DataFrame, month: int = DEFAULT_MONTH) -> DataFrame:
 
 
 def may_mean_temp(obs: DataFrame) -> DataFrame:
+    """Mean temperature of every May observation with both temperatures."""
     return month_mean_temp(obs, DEFAULT_MONTH)
 
 
@@ -104,34 +105,42 @@ def _measure_extremes(obs: DataFrame, measure: str, kind: str, per_station: bool
 
 
 def rain_max_overall(obs: DataFrame) -> DataFrame:
+    """The wettest station-month(s) across all stations, ties kept."""
     return _measure_extremes(obs, "rain", "max", False)
 
 
 def rain_min_overall(obs: DataFrame) -> DataFrame:
+    """The driest station-month(s) across all stations, missing rain left out, ties kept."""
     return _measure_extremes(obs, "rain", "min", False)
 
 
 def rain_max_by_station(obs: DataFrame) -> DataFrame:
+    """Each station's wettest month(s), ties kept; a station without rain values returns all its months."""
     return _measure_extremes(obs, "rain", "max", True)
 
 
 def rain_min_by_station(obs: DataFrame) -> DataFrame:
+    """Each station's driest month(s), missing rain left out, ties kept."""
     return _measure_extremes(obs, "rain", "min", True)
 
 
 def sun_max_overall(obs: DataFrame) -> DataFrame:
+    """The sunniest station-month(s) across all stations, ties kept."""
     return _measure_extremes(obs, "sun", "max", False)
 
 
 def sun_min_overall(obs: DataFrame) -> DataFrame:
+    """The dullest station-month(s) across all stations, missing sunshine left out, ties kept."""
     return _measure_extremes(obs, "sun", "min", False)
 
 
 def sun_max_by_station(obs: DataFrame) -> DataFrame:
+    """Each station's sunniest month(s), ties kept; a station without sunshine values returns all its months."""
     return _measure_extremes(obs, "sun", "max", True)
 
 
 def sun_min_by_station(obs: DataFrame) -> DataFrame:
+    """Each station's dullest month(s), missing sunshine left out, ties kept."""
     return _measure_extremes(obs, "sun", "min", True)
 
 
