@@ -18,6 +18,8 @@ same guarantees with plain Parquet and Spark's writers:
   committed snapshot and their work stays bounded however long the history.
 
 Readers take, for each bucket, the newest committed version that touched it.
+A store has one writer at a time (one load or one streaming query); readers
+may run alongside it.
 """
 
 from __future__ import annotations
