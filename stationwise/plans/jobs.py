@@ -306,6 +306,7 @@ approx_rain_quantiles_by_station = _report(reports.rain_quantiles_by_station)
 approx_stations_by_year = _report(reports.stations_by_year)
 station_month_climatology = _report(reports.station_month_climatology)
 annual_station_totals = _report(reports.annual_station_totals)
+station_rank_by_year = _report(reports.station_rank_by_year)
 
 
 def observation_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:

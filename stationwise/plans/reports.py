@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationwise.operators.extremes import extreme_rows, extremes_with_kind
+from stationwise.operators.ranking import rank_descending
 from stationwise.schema import MEASURES
 
 DEFAULT_MONTH = 5
@@ -252,3 +253,13 @@ def annual_station_totals(obs: DataFrame) -> DataFrame:
         F.sum("sun").alias("total_sun"),
         F.count_distinct(F.when(F.col("sun").isNotNull(), F.col("month"))).alias("sun_months"),
     ).withColumn("complete_year", F.col("rain_months") == 12)
+
+
+def station_rank_by_year(obs: DataFrame) -> DataFrame:
+    """Per year, every station's total rain and sunshine with its rank among
+    that year's stations (1 = wettest / sunniest; ties share a rank; NULL
+    when the station has no value that year)."""
+    totals = annual_station_totals(obs).select("station", "year", "total_rain", "total_sun")
+    ranked = rank_descending(totals, "year", "total_rain", "rain_rank")
+    ranked = rank_descending(ranked, "year", "total_sun", "sun_rank")
+    return ranked.select("station", "year", "total_rain", "rain_rank", "total_sun", "sun_rank")

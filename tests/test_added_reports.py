@@ -79,3 +79,34 @@ def test_approx_stations_by_year_within_five_percent(spark, observations):
     assert set(exact.index) == set(got)
     within = sum(abs(got[y] - exact[y]) <= 0.05 * exact[y] for y in exact.index)
     assert within >= 0.95 * len(exact)
+
+
+def test_rank_matches_pandas_and_spans_slices(spark):
+    import random
+
+    from stationwise.operators.ranking import rank_descending
+
+    rng = random.Random(11)
+    # One hot group holding most rows, with many ties and some NULLs.
+    rows = [("hot" if i % 4 else f"g{i % 7}", i, rng.choice([None, 1.0, 2.0, 2.0, 3.5, float(i % 13)]))
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, id int, v double").repartition(9)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = {r.id: r.rk for r in rank_descending(df, "g", "v", "rk").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    pdf = pd.DataFrame(rows, columns=["g", "id", "v"])
+    pdf["rk"] = pdf.groupby("g")["v"].rank(method="min", ascending=False)
+    for r in pdf.itertuples():
+        assert got[r.id] == (None if pd.isna(r.rk) else int(r.rk))
+
+
+def test_station_rank_by_year(spark, records):
+    got = {(r.station, r.year): r for r in jobs.station_rank_by_year(spark, str(data_root() / "odd")).collect()}
+    totals = records.groupby(["station", "year"]).agg(rain=("rain", lambda s: s.sum(min_count=1))).reset_index()
+    totals["rk"] = totals.groupby("year")["rain"].rank(method="min", ascending=False)
+    assert len(got) == len(totals)
+    for r in totals.itertuples():
+        assert got[(r.station, r.year)].rain_rank == (None if pd.isna(r.rk) else int(r.rk))
