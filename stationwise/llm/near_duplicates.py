@@ -144,7 +144,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     letters in lower case; shorter texts are one run.  Documents are linked
     when their sets share ``percent`` of their union, and ``component_id`` is
     the smallest id that links lead to.  A null, empty or blank text has no
-    set and no links.  Ids are integers; rows without one are in no component.
+    set and no links.  Ids are integers; a row without one is in the component
+    of rows with the same set, if there are any, or else in none.
     """
     least = percent / 100
     rows = keyed(docs, id_col, text_col)

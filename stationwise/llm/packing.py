@@ -147,5 +147,5 @@ def sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids"))
 
 
-def vocabulary_path(folder: str | None = None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def vocabulary_path(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
