@@ -8,18 +8,19 @@ branch again by further tokens that the path chooses.  Independent trees bring
 the recall to its target: a pair at similarity 0.8 is missed by all of eight
 first branchings with probability 0.2 ** 8.
 
-What still is a large node at the last level is a mass of documents that are
-much alike.  It is linked to one of its members, and then only documents
-outside that member's component are compared with the rest of the node: no
-link between components is lost and a mass of n copies takes about n
-comparisons.  Every link is confirmed on the full sets.
+A mass of n copies has about n^2 links, but n - 1 of them join it.  So each
+node is first linked to one of its members, and from then on only documents of
+different components are compared: components come out as if all pairs had
+been.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,10 @@ from .rows import keyed
 TREES = 8
 LEVELS = 4
 BRANCHES = 2
-SMALL_NODE = 24
+SMALL_NODE = 1000
+BLOCK = 500
+# Nodes of so few documents are compared pair by pair in a join.
+FEW = 16
 TOKENS = 48
 
 
@@ -89,7 +93,7 @@ def branch(nodes: DataFrame, level: int) -> DataFrame:
     """Children of ``nodes``: the path chooses tokens, their values branch."""
     chosen = F.array(*[F.pmod(F.xxhash64("node", F.lit(level * BRANCHES + i)), F.lit(TOKENS)).cast("int") for i in range(BRANCHES)])
     child = F.explode(F.transform(F.array_distinct(chosen), lambda i: F.xxhash64("node", i, F.get("tokens", i))))
-    return nodes.select("class_id", "n_shingles", "tokens", child.alias("node"))
+    return nodes.select("class_id", "component", "n_shingles", "tokens", child.alias("node"))
 
 
 def close(a: str, b: str, least: float) -> Column:
@@ -106,10 +110,8 @@ def pairs_of(a: DataFrame, b: DataFrame, least: float, also: Column) -> DataFram
     return joined.where(close("x", "y", least)).select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b"))
 
 
-def confirm(pairs: DataFrame, classes: DataFrame, rows: DataFrame, length: int, percent: int) -> DataFrame:
-    """Pairs whose full sets reach the similarity."""
-    pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    wanted = pairs.select(F.col("a").alias("class_id")).union(pairs.select("b")).distinct().join(classes.select("class_id", "row_key"), "class_id")
+def full_sets(wanted: DataFrame, classes: DataFrame, rows: DataFrame, length: int) -> DataFrame:
+    """``class_id, hashes``: the whole set of each class in ``wanted``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,6 +120,14 @@ def confirm(pairs: DataFrame, classes: DataFrame, rows: DataFrame, length: int,
                 found = [hashes.tobytes() for hashes in shingle_sets(part.column("text"), length)]
                 yield pa.RecordBatch.from_arrays([part.column("class_id"), pa.array(found, pa.binary())], ["class_id", "hashes"])
 
+    keys = classes.select("class_id", "row_key").join(wanted.distinct(), "class_id")
+    return materialize(rows.join(keys, "row_key").select("class_id", "text").mapInArrow(sets, "class_id long, hashes binary"), "sets")
+
+
+def confirm(pairs: DataFrame, classes: DataFrame, rows: DataFrame, length: int, percent: int) -> DataFrame:
+    """Pairs whose full sets reach the similarity."""
+    pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -127,8 +137,7 @@ def confirm(pairs: DataFrame, classes: DataFrame, rows: DataFrame, length: int,
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = rows.join(wanted, "row_key")
-    found = materialize(texts.select("class_id", "text").mapInArrow(sets, "class_id long, hashes binary"), "sets")
+    found = full_sets(pairs.select(F.col("a").alias("class_id")).union(pairs.select("b")), classes, rows, length)
     both = (
         pairs.join(found.select(F.col("class_id").alias("b"), F.col("hashes").alias("y")), "b")
         .join(found.select(F.col("class_id").alias("a"), F.col("hashes").alias("x")), "a")
@@ -137,6 +146,54 @@ def confirm(pairs: DataFrame, classes: DataFrame, rows: DataFrame, length: int,
     return materialize(both.mapInArrow(similar, "a long, b long"), "links")
 
 
+def joining_links(sets: list[np.ndarray], components: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between different components, as few as join them."""
+    sizes = np.array([len(s) for s in sets])
+    _, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    marked = np.zeros(len(shingles) + 1, np.int32)
+    components, links = components.copy(), []
+    names, counts = np.unique(components, return_counts=True)
+    for i in np.flatnonzero(components != names[counts.argmax()]):
+        own = shingles[starts[i] : starts[i] + sizes[i]]
+        marked[own] = 1
+        shared = np.add.reduceat(marked[shingles], starts)
+        marked[own] = 0
+        similar = 100 * shared >= percent * (sizes + sizes[i] - shared)
+        for j in np.flatnonzero(similar & (components != components[i])):
+            if components[j] != components[i]:
+                links.append((int(i), int(j)))
+                components[components == components[j]] = components[i]
+    return links
+
+
+def compare_in_blocks(nodes: DataFrame, classes: DataFrame, rows: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links between the components of each node, all pairs compared.
+
+    Members outside the node's main component are dealt into blocks, and a
+    task compares one such block with one other, so no task holds a node.
+    """
+
+    def compare(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(h, np.uint64) for h in members["hashes"]]
+        ids = members["class_id"].to_numpy()
+        return pd.DataFrame([(ids[i], ids[j]) for i, j in joining_links(sets, members["component"].to_numpy(), percent)], columns=["a", "b"], dtype="int64")
+
+    blocks = nodes.groupBy("node").agg(
+        F.ceil(F.count_if(F.col("component") != F.col("main")) / BLOCK).cast("int").alias("outside"),
+        F.ceil(F.count_if(F.col("component") == F.col("main")) / BLOCK).cast("int").alias("inside"),
+    )
+    number = lambda n: F.pmod(F.xxhash64("class_id"), n).cast("int")
+    outer = F.col("component") != F.col("main")
+    block = F.when(outer, number(F.col("outside"))).otherwise(F.col("outside") + number(F.greatest("inside", F.lit(1))))
+    others = F.sequence(F.lit(0), F.when(outer, F.col("outside") + F.col("inside")).otherwise(F.col("outside")) - 1)
+    dealt = nodes.join(blocks, "node").withColumn("block", block).select(
+        "node", "class_id", "component", F.explode(F.transform(others, lambda o: F.struct(F.least("block", o).alias("i"), F.greatest("block", o).alias("j")))).alias("pair")
+    )
+    sets = full_sets(nodes.select("class_id"), classes, rows, length)
+    return dealt.join(sets, "class_id").groupBy("node", "pair").applyInPandas(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``row_key, id, n_shingles, component_id`` for each row of ``docs``.
 
@@ -158,34 +215,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     )
     roots = F.explode(F.array(*[F.xxhash64(F.lit(t), F.get("tokens", F.lit(t))) for t in range(TREES)]))
     nodes = classes.select("class_id", "n_shingles", "tokens", roots.alias("node"))
-    found = []
+    shared = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("class_id").alias("hub")).where("size > 1")
+    nodes = materialize(nodes.join(shared.drop("size"), "node"), "nodes")
+    # Linking each node to one member joins most copies; what is left to find
+    # are links between components.
+    links = confirm(pairs_of(nodes.where("class_id = hub"), nodes, least, F.col("x.class_id") < F.col("y.class_id")), classes, rows, shingle_words, percent)
+    components = materialize(connected_components(links), "components")
+    nodes = nodes.drop("hub").join(components.withColumnRenamed("id", "class_id"), "class_id", "left")
+    nodes = nodes.withColumn("component", F.coalesce("component", "class_id"))
+    pairs, blocks = [], []
     for level in range(LEVELS):
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("class_id").alias("hub")).where("size > 1")
-        nodes = materialize(nodes.join(sizes, "node"), "nodes")
-        small = nodes.where(F.col("size") <= SMALL_NODE)
-        found.append(pairs_of(small, small, least, F.col("x.class_id") < F.col("y.class_id")))
+        parts = nodes.groupBy("node", "component").agg(F.count("*").alias("n"))
+        sizes = parts.groupBy("node").agg(F.sum("n").alias("size"), F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
+        nodes = materialize(nodes.join(sizes.where("parts > 1").drop("parts"), "node"), "nodes")
+        few = nodes.where(F.col("size") <= FEW)
+        pairs.append(pairs_of(few.where("component != main"), few, least, (F.col("x.component") > F.col("y.component")) | (F.col("y.component") == F.col("y.main"))))
         large = nodes.where(F.col("size") > SMALL_NODE)
-        if large.isEmpty():
+        last = level == LEVELS - 1 or large.isEmpty()
+        blocks.append(nodes.where((F.col("size") > FEW) & (F.lit(last) | (F.col("size") <= SMALL_NODE))))
+        if last:
             break
-        if level < LEVELS - 1:
-            nodes = branch(large, level)
-    hubs = large.where("class_id = hub")
-    found.append(pairs_of(hubs, large, least, F.col("x.class_id") < F.col("y.class_id")))
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.unionByName(more)
-    links = confirm(pairs, classes, rows, shingle_words, percent)
-    components = materialize(connected_components(links), "components")
-    if not large.isEmpty():
-        component = F.coalesce("component", "class_id").alias("component")
-        large = large.join(components, F.col("class_id") == F.col("id"), "left").select("node", "hub", "class_id", "n_shingles", "tokens", component)
-        hubs = large.where("class_id = hub").select("node", F.col("component").alias("hub_component"))
-        large = materialize(large.join(hubs, "node"), "large")
-        outside = large.where("component != hub_component")
-        rest = pairs_of(outside, large, least, F.col("x.component") != F.col("y.component"))
-        more = confirm(rest, classes, rows, shingle_words, percent)
-        if not more.isEmpty():
-            components = materialize(connected_components(links.unionByName(more)), "components")
+        nodes = branch(large, level)
+    more = confirm(reduce(DataFrame.unionByName, pairs), classes, rows, shingle_words, percent)
+    blocks = reduce(DataFrame.unionByName, blocks)
+    more = materialize(more.unionByName(compare_in_blocks(blocks, classes, rows, shingle_words, percent)), "links")
+    if not more.isEmpty():
+        components = materialize(connected_components(links.unionByName(more)), "components")
     members = classes.select("digest", "n_shingles", "class_id").join(components.withColumnRenamed("id", "class_id"), "class_id", "left")
     members = members.select("digest", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
     return summary.join(members, ["digest", "n_shingles"], "left").select(
