@@ -120,10 +120,14 @@ def repeated_windows(rows: DataFrame, window: int = WINDOW_WORDS, bits: int = CE
                 out = pa.RecordBatch.from_arrays([batch.column("row_key").slice(first, last - first), *lists], schema.names)
                 yield out.filter(pa.array(np.diff(splits) > 0))
 
-    found = materialize(rows.select("row_key", "text").mapInArrow(candidates, schema), "windows")
+    found = rows.select("row_key", "text").mapInArrow(candidates, schema)
+    # A number for each text keeps the rows of the large join short.  It is
+    # written with them, so it is the same in every later read.
+    found = materialize(found.withColumn("number", F.monotonically_increasing_id()), "windows")
     repeated = found.select(F.explode("windows").alias("window")).groupBy("window").count().where("count > 1").select("window")
-    places = found.select("row_key", F.inline(F.arrays_zip(F.col("starts").alias("start"), F.col("windows").alias("window"))))
-    return places.toDF("row_key", "start", "window").join(repeated, "window", "left_semi").groupBy("row_key").agg(F.collect_set("start").alias("starts"))
+    places = found.select("number", F.inline(F.arrays_zip("starts", "windows"))).toDF("number", "start", "window")
+    starts = places.join(repeated, "window", "left_semi").groupBy("number").agg(F.collect_list("start").alias("starts"))
+    return starts.join(found.select("number", "row_key"), "number").select("row_key", "starts").dropDuplicates(["row_key"])
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id", text_col: str = "text", bits: int = CELL_BITS) -> DataFrame:
