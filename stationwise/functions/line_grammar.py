@@ -30,9 +30,10 @@ EDGE_CHARACTERS = "".join(chr(c) for c in range(0x21))
 
 # A token that is a whole number, and one that is a plain decimal number
 # (NaN, Infinity, hex and suffixed forms are not numbers here).  Ints must
-# also fit in 32 bits, which the cast checks.
-INT_TOKEN = r"^[+-]?[0-9]+$"
-DOUBLE_TOKEN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# also fit in 32 bits, which the cast checks.  ``$`` would let a line break
+# follow the number; ``\z`` does not.
+INT_TOKEN = r"^[+-]?[0-9]+\z"
+DOUBLE_TOKEN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Word that ends the file of a closed station, and the unit word whose line
 # announces the data.

@@ -68,6 +68,10 @@ def initialize(store: StationStore, manifest: DataFrame) -> None:
     store.replace(manifest, {"load_status": status}, INITIAL_LABEL)
 
 
+# Label of the commit that holds the downloads before a refresh's cutoff.
+BASE_LABEL = "before-cutoff"
+
+
 def newer_downloads(
     store: StationStore, manifest: DataFrame, fetch_log: DataFrame
 ) -> DataFrame:
@@ -151,15 +155,15 @@ def refresh(
     cutoff,
 ) -> None:
     """Build the table from downloads requested before ``cutoff`` (if the
-    store is new), then merge every station with an ok download at or after
-    it, as one commit."""
+    store does not hold them yet), then merge every station with an ok
+    download at or after it, as one commit.  Safe to run again after a stop
+    between any two commits."""
     cutoff_col = F.lit(cutoff).cast("timestamp")
-    if not store.labels():
+    if BASE_LABEL not in store.labels():
         initialize(store, manifest)
-        merge_downloads(
-            store, manifest, fetch_log.filter(F.col("requested_at") < cutoff_col),
-            source_lines, "before-cutoff",
-        )
+        base = fetch_log.filter(F.col("requested_at") < cutoff_col)
+        if merge_downloads(store, manifest, base, source_lines, BASE_LABEL) is None:
+            store.mark_done(BASE_LABEL)
     merge_downloads(
         store, manifest, fetch_log.filter(F.col("requested_at") >= cutoff_col),
         source_lines, "refresh",

@@ -16,6 +16,7 @@ what was written.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,21 +35,20 @@ from stationwise.operators.lines import (
     rejected,
 )
 from stationwise.schema import PARSED_COLUMNS
+from stationwise.session import materialize
 
-# How many missing stations an error message names before it only counts.
-NAMED_IN_ERROR = 20
+log = logging.getLogger(__name__)
 
 
 class IncompleteLoadError(RuntimeError):
     """Some expected stations have no successful download."""
 
-    def __init__(self, stations: list[str], total: int):
-        self.stations = stations
+    def __init__(self, total: int, last: str, listed_in: str):
         self.total = total
-        shown = ", ".join(stations)
-        more = f" and {total - len(stations)} more" if total > len(stations) else ""
+        self.listed_in = listed_in
         super().__init__(
-            f"incomplete load: {total} expected station(s) never downloaded: {shown}{more}"
+            f"incomplete load: {total} expected station(s) never downloaded, {last} among them; "
+            f"each is named in the log and in {listed_in}"
         )
 
 
@@ -92,13 +92,17 @@ def load_status(manifest: DataFrame, current: DataFrame, classified: DataFrame)
 
 
 def require_complete(missing: DataFrame) -> None:
-    """Raise ``IncompleteLoadError`` naming the stations in ``missing``.
+    """Raise ``IncompleteLoadError`` if ``missing`` has any station.
 
-    Only the first few names are brought to the driver, plus a count.
+    Every station is named in the log first, read one partition at a time, and
+    the error tells where the whole list is.
     """
-    named = [r.station for r in missing.orderBy("station").limit(NAMED_IN_ERROR).collect()]
-    if named:
-        raise IncompleteLoadError(named, missing.count())
+    listed = materialize(missing.select("station"), "missing-stations")
+    total = 0
+    for total, row in enumerate(listed.toLocalIterator(), start=1):
+        log.error("expected station never downloaded: %s", row.station)
+    if total:
+        raise IncompleteLoadError(total, row.station, listed.inputFiles()[0].rsplit("/", 1)[0])
 
 
 @dataclass

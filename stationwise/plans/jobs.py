@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stationwise.operators import downloads, lines, observations
 from stationwise.operators.extremes import extreme_rows
-from stationwise.plans import incremental, reports
+from stationwise.plans import climate_trends, incremental, reports
 from stationwise.plans.ingest import (
     IncompleteLoadError,
     classify_current_files,
@@ -150,20 +150,28 @@ def station_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_status(manifest, current, classified)
 
 
-def _ingested(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Observations of a fresh load, written once and read back."""
-    out = run_ingest(spark, *_load_inputs(spark, tables_dir), new_output_dir(spark, "ingest"))
-    return out.observations()
-
-
 def ingested_rain_max_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's wettest month(s), from freshly ingested files."""
-    obs = _ingested(spark, tables_dir)
+    obs = ingest_station_files(spark, tables_dir)
     return extreme_rows(
         obs.select("station", "line_no", "year", "month", "rain"), "rain", "max", by=["station"]
     )
 
 
+def _trend(fn):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return fn(ingest_station_files(spark, tables_dir))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+station_temperature_trends = _trend(climate_trends.station_temperature_trends)
+network_temperature_anomalies = _trend(climate_trends.network_temperature_anomalies)
+drought_events = _trend(climate_trends.drought_events)
+
+
 def union_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bag union of earlier typed loads and freshly ingested files."""
     records = _records_obs(spark, tables_dir).withColumn("origin", F.lit("records"))
@@ -178,11 +186,13 @@ def union_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def climate_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every expected station, stop if any failed, else write the
     thirteen climate reports.  Returns the run log: one row per report with
-    its status, row count and location or the reason it was skipped."""
+    its status, row count and location or the reason it was skipped, and one
+    row of status ``missing`` for each station that never loaded."""
     out_dir = new_output_dir(spark, "climate-run")
     load = run_ingest(spark, *_load_inputs(spark, tables_dir), out_dir)
+    missing = load.missing_stations()
     try:
-        require_complete(load.missing_stations())
+        require_complete(missing)
     except IncompleteLoadError as stop:
         rows = [(name, "skipped", None, str(stop)) for name in reports.CLIMATE_REPORTS]
     else:
@@ -192,9 +202,17 @@ def climate_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
             path = f"{out_dir}/reports/{name}"
             report(obs).write.parquet(path)
             rows.append((name, "written", spark.read.parquet(path).count(), path))
-    return spark.createDataFrame(
+    run_log = spark.createDataFrame(
         rows, "report string, status string, n_rows bigint, detail string"
     )
+    return run_log.unionByName(
+        missing.select(
+            F.lit(None).cast("string").alias("report"),
+            F.lit("missing").alias("status"),
+            F.lit(None).cast("bigint").alias("n_rows"),
+            F.col("station").alias("detail"),
+        )
+    )
 
 
 # ------------------------------------------------------- earlier typed loads
@@ -246,7 +264,7 @@ def monthly_records_vs_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select(*OBSERVATION_COLUMNS)
     last_line = F.max(F.struct("line_no", *measures)).alias("w")
     files = (
-        observations.calendar_months(_ingested(spark, tables_dir))
+        observations.calendar_months(ingest_station_files(spark, tables_dir))
         .groupBy(*key)
         .agg(last_line)
         .select(*key, *[F.col(f"w.{m}").alias(m) for m in measures])
@@ -304,9 +322,21 @@ station_extremes_summary = _report(reports.station_extremes_summary)
 overall_extremes_summary = _report(reports.overall_extremes_summary)
 approx_rain_quantiles_by_station = _report(reports.rain_quantiles_by_station)
 approx_stations_by_year = _report(reports.stations_by_year)
-station_month_climatology = _report(reports.station_month_climatology)
-annual_station_totals = _report(reports.annual_station_totals)
-station_rank_by_year = _report(reports.station_rank_by_year)
+def _merged_report(fn):
+    """A report that adds up or averages months: overlapping loads are merged
+    first, so that a month loaded twice counts once."""
+
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return fn(observations.merge_revisions(read_monthly_records(spark, tables_dir)))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+station_month_climatology = _merged_report(reports.station_month_climatology)
+annual_station_totals = _merged_report(reports.annual_station_totals)
+station_rank_by_year = _merged_report(reports.station_rank_by_year)
 
 
 def observation_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -342,33 +372,20 @@ def _median_request_time(fetch_log: DataFrame):
 def refresh_station_observations(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
     """Build the observations table from downloads before ``cutoff`` (default:
     the median ok request time), merge every station downloaded again at or
-    after it in one commit, apply the same merge again (a no-op), and return
-    the table."""
+    after it in one commit, and return the table."""
     manifest, fetch_log, source_lines = _load_inputs(spark, tables_dir)
     cutoff = cutoff if cutoff is not None else _median_request_time(fetch_log)
     store = incremental.open_load_store(spark, new_output_dir(spark, "refreshed"))
     incremental.refresh(store, manifest, fetch_log, source_lines, cutoff)
-    incremental.refresh(store, manifest, fetch_log, source_lines, cutoff)
     return store.read("observations")
 
 
-def resume_ingest_after_stop(
-    spark: SparkSession, tables_dir: str, period: str = "quarter"
+def ingest_in_batches(
+    spark: SparkSession, tables_dir: str, period: str = "quarter", root: str | None = None
 ) -> DataFrame:
-    """Run the load one committed batch per ``period`` of download time, stop
-    it just before the commit of its third batch, restart it to the end, and
-    return the observations table."""
-    manifest, fetch_log, source_lines = _load_inputs(spark, tables_dir)
-    root = new_output_dir(spark, "resumable-load")
-    first = incremental.ResumableLoad(
-        incremental.open_load_store(spark, root), manifest, fetch_log, source_lines, period
-    )
-    try:
-        first.run(stop_before_commit=2)
-    except incremental.LoadInterrupted:
-        pass
-    restarted = incremental.ResumableLoad(
-        incremental.open_load_store(spark, root), manifest, fetch_log, source_lines, period
-    )
-    restarted.run()
-    return restarted.store.read("observations")
+    """Run the load one committed batch per ``period`` of download time and
+    return the observations table.  Given the ``root`` folder of a load that
+    was stopped, go on after its last commit."""
+    store = incremental.open_load_store(spark, root or new_output_dir(spark, "resumable-load"))
+    incremental.ResumableLoad(store, *_load_inputs(spark, tables_dir), period).run()
+    return store.read("observations")

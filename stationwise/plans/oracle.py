@@ -12,7 +12,7 @@ from __future__ import annotations
 from importlib import resources
 
 _SQL = resources.files("stationwise.plans") / "sql"
-_PARTS = ("line_grammar", "current_files", "records_observations")
+_PARTS = ("line_grammar", "current_files", "records_observations", "station_months")
 
 
 def _text(name: str) -> str:

@@ -8,11 +8,12 @@ one with the highest mean temperature.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationwise.operators.extremes import extreme_rows, extremes_with_kind
 from stationwise.operators.ranking import rank_descending
+from stationwise.session import materialize
 from stationwise.schema import MEASURES
 
 DEFAULT_MONTH = 5
@@ -242,15 +243,21 @@ def station_month_climatology(obs: DataFrame) -> DataFrame:
     )
 
 
+def exact_sum(measure: str) -> Column:
+    """Sum that does not depend on the order of the rows, so that equal totals
+    are equal (readings have a few decimals)."""
+    return F.sum(F.col(measure).cast("decimal(28,6)")).cast("double")
+
+
 def annual_station_totals(obs: DataFrame) -> DataFrame:
     """Per station and year: total rain and sunshine over the months that
     have a value, how many distinct months (1-12) have each, and whether the
     year is complete (all twelve months have rain)."""
     months = obs.filter(F.col("month").between(1, 12))
     return months.groupBy("station", "year").agg(
-        F.sum("rain").alias("total_rain"),
+        exact_sum("rain").alias("total_rain"),
         F.count_distinct(F.when(F.col("rain").isNotNull(), F.col("month"))).alias("rain_months"),
-        F.sum("sun").alias("total_sun"),
+        exact_sum("sun").alias("total_sun"),
         F.count_distinct(F.when(F.col("sun").isNotNull(), F.col("month"))).alias("sun_months"),
     ).withColumn("complete_year", F.col("rain_months") == 12)
 
@@ -260,6 +267,7 @@ def station_rank_by_year(obs: DataFrame) -> DataFrame:
     that year's stations (1 = wettest / sunniest; ties share a rank; NULL
     when the station has no value that year)."""
     totals = annual_station_totals(obs).select("station", "year", "total_rain", "total_sun")
+    totals = materialize(totals, "annual-totals")
     ranked = rank_descending(totals, "year", "total_rain", "rain_rank")
     ranked = rank_descending(ranked, "year", "total_sun", "sun_rank")
     return ranked.select("station", "year", "total_rain", "rain_rank", "total_sun", "sun_rank")

@@ -10,6 +10,9 @@ whole file into one task:
 2. a per-split summary (first id, number of lines) is turned into the number
    of lines that precede each split of the same file, and joined back.
 
+How files are packed into tasks depends on the cluster at that moment, so the
+scanned lines are written once with their ids and both steps read that copy.
+
 The reader accepts CRLF, CR and LF line endings, and a final line ending adds
 no line.  Zero-byte files give no rows.
 """
@@ -19,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationwise.session import bounded_broadcast
+from stationwise.session import bounded_broadcast, materialize
 
 # A station file is named "<station>data.txt"; its folder names the download.
 STATION_FROM_NAME = r"([^/]+)data\.txt$"
@@ -40,17 +43,19 @@ def read_station_files(
     (case kept); ``fetch_id`` is group 1 of ``fetch_id_pattern`` (NULL when the
     pattern is None or does not match).
     """
-    raw = (
+    scanned = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", file_glob)
         .text(root)
         .select(
             F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("path"),
+            # The path is URL-encoded, but a plus sign in it stands for itself.
+            F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("rid"),
         )
     )
+    raw = materialize(scanned, "scanned-lines")
     splits = raw.groupBy("path", "split_start").agg(
         F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n")
     )

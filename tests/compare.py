@@ -37,10 +37,17 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
-def assert_same_rows(df, tables_dir: str, sql: str) -> None:
+def rounded(rows, digits):
+    return [tuple(round(v, digits) + 0.0 if isinstance(v, float) else v for v in r) for r in rows]
+
+
+def assert_same_rows(df, tables_dir: str, sql: str, digits: int | None = None) -> None:
+    """Rows are equal as a bag; with ``digits``, after rounding to so many."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(tables_dir, sql)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
+    if digits is not None:
+        s_rows, d_rows = rounded(s_rows, digits), rounded(d_rows, digits)
     s, d = Counter(s_rows), Counter(d_rows)
     only_s = list((s - d).elements())[:5]
     only_d = list((d - s).elements())[:5]

@@ -5,7 +5,7 @@ import math
 import pandas as pd
 import pytest
 
-from conftest import data_root
+from data_location import data_root
 from stationwise.plans import jobs
 from stationwise.sources.tables import read_monthly_records
 
@@ -22,8 +22,9 @@ def observations(spark):
 
 @pytest.fixture(scope="module")
 def records(observations):
-    """Observations of calendar months 1-12."""
-    return observations[observations.month.between(1, 12)]
+    """One row for each station and calendar month: the latest load's."""
+    months = observations[observations.month.between(1, 12)]
+    return months.sort_values(["loaded_at", "batch_id"]).drop_duplicates(["station", "year", "month"], keep="last")
 
 
 def close(a, b):
@@ -45,6 +46,33 @@ def test_climatology(spark, records):
             assert close(a, None if pd.isna(b) else float(b))
 
 
+def test_months_loaded_twice_count_once(spark, scratch):
+    """Made-up loads: a second one repeats two months and revises one of them."""
+    import datetime as dt
+
+    from stationwise.schema import TABLE_SCHEMAS
+
+    def row(month, rain, batch):
+        return ("st", 2000, month, 1.0, 0.0, 0, rain, 10.0, batch, dt.datetime(2024, 1, batch))
+
+    rows = [row(1, 5.0, 1), row(1, 5.0, 1), row(2, 7.0, 1), row(1, 5.0, 2), row(2, 8.5, 2)]
+    spark.createDataFrame(rows, TABLE_SCHEMAS["monthly_records"]).write.parquet(f"{scratch}/monthly_records.parquet")
+    total = jobs.annual_station_totals(spark, scratch).first()
+    assert (total.total_rain, total.total_sun, total.rain_months) == (13.5, 20.0, 2)
+    assert {(r.month, r.n_obs, r.mean_rain) for r in jobs.station_month_climatology(spark, scratch).collect()} == {(1, 1, 5.0), (2, 1, 8.5)}
+
+
+@pytest.mark.parametrize("split", ["4096", "134217728"])
+def test_every_total_has_a_rank(spark, split):
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        ranks = jobs.station_rank_by_year(spark, str(data_root() / "odd"))
+        assert ranks.where("(total_rain is null) != (rain_rank is null) or (total_sun is null) != (sun_rank is null)").isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
 def test_annual_totals(spark, records):
     got = {(r.station, r.year): r for r in jobs.annual_station_totals(spark, str(data_root() / "odd")).collect()}
     assert len(got) == len(records.groupby(["station", "year"]))
@@ -106,6 +134,7 @@ def test_rank_matches_pandas_and_spans_slices(spark):
 def test_station_rank_by_year(spark, records):
     got = {(r.station, r.year): r for r in jobs.station_rank_by_year(spark, str(data_root() / "odd")).collect()}
     totals = records.groupby(["station", "year"]).agg(rain=("rain", lambda s: s.sum(min_count=1))).reset_index()
+    totals["rain"] = totals["rain"].round(6)
     totals["rk"] = totals.groupby("year")["rain"].rank(method="min", ascending=False)
     assert len(got) == len(totals)
     for r in totals.itertuples():

@@ -4,7 +4,7 @@ loaded, and writes all thirteen reports when every station loaded."""
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_location import data_root
 from stationwise.plans import jobs, reports
 from stationwise.plans.ingest import IncompleteLoadError, require_complete
 from stationwise.sources.tables import read_table
@@ -31,9 +31,20 @@ def test_gate_stops_the_run(spark):
     assert missing.count() > 0
     with pytest.raises(IncompleteLoadError) as stop:
         require_complete(missing)
-    assert missing.first().station in str(stop.value)
+    assert any(r.station in str(stop.value) for r in missing.collect())
     log = jobs.climate_report_run(spark, tables).collect()
-    assert {r.status for r in log} == {"skipped"} and len(log) == 13
+    assert [r.report for r in log if r.status == "skipped"] == list(reports.CLIMATE_REPORTS)
+    assert sorted(r.detail for r in log if r.status == "missing") == sorted(r.station for r in missing.collect())
+    assert len(log) == 13 + missing.count()
+
+
+def test_every_missing_station_is_named(spark, caplog):
+    stations = [f"made-up-{i:02d}" for i in range(25)]
+    with pytest.raises(IncompleteLoadError) as stop:
+        require_complete(spark.createDataFrame([(s,) for s in stations], "station string"))
+    assert stop.value.total == 25
+    assert all(any(s in r.getMessage() for r in caplog.records) for s in stations)
+    assert spark.read.parquet(stop.value.listed_in).count() == 25
 
 
 def test_complete_load_writes_every_report(spark, complete_tables):

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import data_root
+from data_location import data_root
 from stationwise.plans import incremental
 from stationwise.plans.ingest import classify_current_files, ingest_observations, load_status
 from stationwise.operators.lines import rejected
@@ -35,6 +35,20 @@ def test_refresh_equals_full_load_and_is_idempotent(spark, scratch, tables, cuto
     assert bag(store.read("observations")) == expected
 
 
+@pytest.mark.parametrize("commits", [1, 2])
+def test_refresh_after_a_stop_equals_full_load(spark, scratch, tables, commits):
+    """The first run ended right after its first or second commit."""
+    manifest, fetch_log, source_lines = tables
+    cutoff = dt.datetime.fromisoformat("2024-10-15 12:00:00")
+    store = incremental.open_load_store(spark, f"{scratch}/stopped", n_buckets=8)
+    incremental.initialize(store, manifest)
+    if commits == 2:
+        before = fetch_log.where(fetch_log.requested_at < cutoff)
+        incremental.merge_downloads(store, manifest, before, source_lines, incremental.BASE_LABEL)
+    incremental.refresh(store, *tables, cutoff)
+    assert bag(store.read("observations")) == bag(ingest_observations(*tables))
+
+
 def test_resume_after_stop_equals_one_run(spark, scratch, tables):
     manifest, fetch_log, source_lines = tables
     root = f"{scratch}/resumable"

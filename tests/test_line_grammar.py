@@ -40,6 +40,8 @@ CASES = [
     ("1962\t7\t9.0\t3.0\t4\t90.0\t60.0", "too_few_fields"),
     ("1962 8 9.0 3.0 2147483648 90.0 60.0", "bad_number"),
     ("1962 9 .5 +3. 4 1e2 60.0\r", (1962, 9, 0.5, 3.0, 4, 100.0, 60.0)),
+    # A number ends where its token ends, not before a line break in it.
+    ("1962 9 9.0\r 3.0 4 90.0 60.0", "bad_number"),
     # A non-breaking space is not trimmed, so the last token is not a number.
     ("1962 10 9.0 3.0 4 90.0 60.0\u00a0", "bad_number"),
     ("1962 , 11 9.0 3.0 4 90.0 60.0", "bad_number"),

@@ -4,7 +4,7 @@ joins, and line parsing needs no window and no sort-based aggregate."""
 
 import pytest
 
-from conftest import data_root
+from data_location import data_root
 from stationwise.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")

@@ -48,6 +48,23 @@ def test_numbering_survives_files_split_across_tasks(spark, scratch):
     assert got == [(i + 1, l) for i, l in enumerate(body)]
 
 
+def test_numbers_do_not_depend_on_the_cluster(spark, scratch):
+    """Files are packed into tasks anew at each read; names keep odd letters."""
+    for i in range(6):
+        _write(scratch, 40 + i, "st mary+1", b"a\nb\nc\n")
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.minPartitionNum")
+    old = {n: spark.conf.get(n, None) for n in names}
+    try:
+        df = read_station_files(spark, scratch)
+        for n, value in zip(names, ("2", "7")):
+            spark.conf.set(n, value)
+        got = sorted(tuple(r) for r in df.collect())
+    finally:
+        for n, value in old.items():
+            spark.conf.set(n, value) if value is not None else spark.conf.unset(n)
+    assert got == [("st mary+1", 40 + i, n, line) for i in range(6) for n, line in enumerate("abc", start=1)]
+
+
 def test_round_trip_of_rendered_lines(spark, scratch):
     rows = [("st1", 31, i + 1, f"{1900 + i} 1 5.0 1.0 0 10.0") for i in range(50)]
     for station, fetch_id in {(r[0], r[1]) for r in rows}:
