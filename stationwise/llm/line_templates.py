@@ -29,6 +29,7 @@ FIELD_WORDS = 12
 QUARTERS = 4
 
 # A word with a digit in it, found in one pass over the text.
+FIELD = "<*>"
 NUMBER_FIELD = r"(?<!\S)[^\s\d]*+\d\S*+"
 
 
@@ -42,8 +43,10 @@ def leaves(words: Column) -> Column:
         return F.xxhash64(size, F.slice(words, F.lit(1), first), F.lit(quarter), F.slice(words, last + 1, size - last))
 
     whole = F.xxhash64(size, words)
+    # A line mostly of fields, such as a row of figures, has no template.
+    fixed = F.size(F.array_remove(words, FIELD))
     return (
-        F.when(size < MIN_WORDS, F.array().cast("array<long>"))
+        F.when((size < MIN_WORDS) | (2 * fixed < size), F.array().cast("array<long>"))
         .when(size < FIELD_WORDS, F.array(whole))
         .otherwise(F.array(whole, *[without(q) for q in range(QUARTERS)]))
     )
@@ -55,11 +58,11 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id
     Lines whose template is in ``min_documents`` documents or more go from all
     of them but the one with the smallest id, so nothing is lost altogether.
     Every document is returned, even if no line is left.  Null texts stay null;
-    blank and very short lines stay.  Of templates that only rows without an
+    blank and very short lines and lines mostly of numbers stay.  Of templates that only rows without an
     id have, all lines stay.
     """
     rows = docs.select(row_key(docs, id_col, text_col).alias("row_key"), docs[id_col].alias("id"), docs[text_col].alias("text"))
-    lines = F.split(F.regexp_replace("text", NUMBER_FIELD, "<*>"), "\n")
+    lines = F.split(F.regexp_replace("text", NUMBER_FIELD, FIELD), "\n")
     words = rows.where("text is not null").select("row_key", "id", F.transform(lines, lambda line: F.split(F.trim(line), r"\s+")).alias("words"))
     found = materialize(words.select("row_key", "id", F.transform("words", leaves).alias("leaves")), "lines")
 

@@ -4,8 +4,8 @@ One weight for each text feature is shared by all thresholds between grades:
 P(grade > k) = logistic(weights . features - threshold_k).  The expected
 severity is the sum of these chances.
 
-Features are runs of five bytes, which catch stems in any language whatever
-their endings.  A document has a feature or has it not, so long texts are not
+Features are runs of five bytes within a word, which catch stems in any
+language whatever their endings.  A document has a feature or has it not, so long texts are not
 toxic for their length.  The model is fitted on a bounded sample of labelled
 documents; scoring reads every text whole.
 """
@@ -17,12 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationwise.session import materialize
 
-from .arrow_text import lower_ascii, text_chunks
+from .arrow_text import text_chunks
 
 SAMPLE_DOCUMENTS = 20_000
 FEATURES = 1_000
@@ -30,9 +30,19 @@ GRAM_BYTES = 5
 SLOT_BITS = 20
 
 
+# Every byte in lower case, ASCII other than letters and digits as a space.
+PLAIN = np.array([ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)] + list(range(128, 256)), np.uint8)
+
+
+def edged(text: Column) -> Column:
+    """The text between spaces, so that its first and last words have edges."""
+    return F.concat(F.lit(" "), text, F.lit(" "))
+
+
 def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(positions, codes)`` of all runs of five bytes inside a document."""
-    data = lower_ascii(data)
+    """``(positions, codes)`` of all runs of five bytes inside a word, the
+    spaces at its edges included."""
+    data = PLAIN[data]
     if len(data) < GRAM_BYTES:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     codes = np.zeros(len(data) - GRAM_BYTES + 1, np.uint64)
@@ -42,6 +52,8 @@ def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     for i in range(1, GRAM_BYTES):
         inside[np.maximum(offsets[1:] - i, 0)] = False
     inside[offsets[:-1][np.diff(offsets) >= GRAM_BYTES]] = True
+    for i in range(1, GRAM_BYTES - 1):
+        inside[: len(codes)] &= data[i : len(codes) + i] != 32
     at = np.flatnonzero(inside[: len(codes)])
     return at, codes[at]
 
@@ -117,7 +129,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> S
     toxic labels nothing is toxic.
     """
     chosen = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    texts = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text").distinct(), "labelled")
+    texts = materialize(docs.select("doc_id", edged(docs["text"]).alias("text")).join(F.broadcast(chosen), "doc_id").select("toxic", "text").distinct(), "labelled")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +176,7 @@ def score(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> Data
     ``is_toxic`` means that a grade above 0 is likelier than not.  A null or
     empty text has no features.
     """
-    packed = docs.select(F.struct("*").alias("doc"), docs[text_col].alias("text"))
+    packed = docs.select(F.struct("*").alias("doc"), edged(docs[text_col]).alias("text"))
     schema = packed.select("doc").withColumns({"severity": F.lit(0.0), "is_toxic": F.lit(False)}).schema
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
