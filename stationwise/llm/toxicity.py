@@ -91,7 +91,7 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_ordinal(row: np.ndarray, column: np.ndarray, grades: np.ndarray, n_features: int, steps: int = 400, penalty: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(row: np.ndarray, column: np.ndarray, grades: np.ndarray, n_features: int, steps: int = 1000, penalty: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
     """``(weights, thresholds)`` of highest penalized likelihood (by Adam)
     for 0/1 features given as row and column numbers."""
     n_grades = int(grades.max(initial=0)) + 1
