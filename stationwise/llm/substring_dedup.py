@@ -6,7 +6,8 @@ sketch goes first.  Each run is known by the smallest hash among its shorter
 runs of ``GRAM`` words; equal runs have the same one, at different places.
 Tasks count those places in their own sketch and the sketches are added up.
 Counts only err upwards, so every repeated run passes; a second pass over the
-texts groups the runs that pass, and those alone, exactly.
+texts groups the runs that pass, and those alone, exactly.  Of these only the
+few that turn out to stand alone are handed on to the pass that cuts the texts.
 
 The merged sketch goes to every executor.  Its size is a parameter, not a
 matter of the corpus: beyond about one place for each cell it lets more runs
@@ -20,12 +21,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationwise.session import materialize
-
 from .arrow_text import find_words, hash_runs, hash_words, mix, run_starts, text_chunks
 from .rows import keyed
 
@@ -101,33 +102,52 @@ def passes(marks: np.ndarray, sketch: list[np.ndarray], bits: int) -> np.ndarray
     return keep
 
 
-def repeated_windows(rows: DataFrame, window: int = WINDOW_WORDS, bits: int = CELL_BITS) -> DataFrame:
-    """``row_key, starts``: the words at which repeated windows start."""
-    sketch = rows.sparkSession.sparkContext.broadcast(repeated_cells(rows, window, bits))
-    schema = T.StructType([rows.schema["row_key"], *T._parse_datatype_string("starts array<int>, windows array<long>")])
+def repeated_starts(words: np.ndarray, bounds: np.ndarray, window: int, sketch: list[np.ndarray], bits: int) -> np.ndarray:
+    """Where windows start that the sketch takes for repeated."""
+    starts, marks, _ = window_marks(words, bounds, window)
+    return starts[passes(marks, sketch, bits)]
+
+
+def lone_windows(rows: DataFrame, sketch: Broadcast, window: int, bits: int) -> DataFrame:
+    """``row, lone``: the words of each row at which windows start that the
+    sketch takes for repeated, though they stand at one place only.
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    They are few, and a window counted once is known by the count's own row,
+    so places need no join with the counts.
+    """
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, data, offsets in text_chunks(batch.column("text")):
+            rows = batch.column("row").to_numpy()
+            for first, _, data, offsets in text_chunks(batch.column("text")):
                 bounds, starts, ends = find_words(data, offsets)
                 words = hash_words(data, starts, ends)
-                at, marks, _ = window_marks(words, bounds, window)
-                at = at[passes(marks, sketch.value, bits)]
-                splits = np.searchsorted(at, bounds)
-                inside = pa.array((at - np.repeat(bounds[:-1], np.diff(splits))).astype(np.int32))
-                hashes = pa.array(hash_runs(words, window)[at].view(np.int64))
-                lists = [pa.ListArray.from_arrays(splits.astype(np.int32), x) for x in (inside, hashes)]
-                out = pa.RecordBatch.from_arrays([batch.column("row_key").slice(first, last - first), *lists], schema.names)
-                yield out.filter(pa.array(np.diff(splits) > 0))
-
-    found = rows.select("row_key", "text").mapInArrow(candidates, schema)
-    # A number for each text keeps the rows of the large join short.  It is
-    # written with them, so it is the same in every later read.
-    found = materialize(found.withColumn("number", F.monotonically_increasing_id()), "windows")
-    repeated = found.select(F.explode("windows").alias("window")).groupBy("window").count().where("count > 1").select("window")
-    places = found.select("number", F.inline(F.arrays_zip("starts", "windows"))).toDF("number", "start", "window")
-    starts = places.join(repeated, "window", "left_semi").groupBy("number").agg(F.collect_list("start").alias("starts"))
-    return starts.join(found.select("number", "row_key"), "number").select("row_key", "starts").dropDuplicates(["row_key"])
+                at = repeated_starts(words, bounds, window, sketch.value, bits)
+                document = np.searchsorted(bounds, at, side="right") - 1
+                columns = rows[first + document], (at - bounds[document]).astype(np.int32), hash_runs(words, window)[at].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "start", "window"])
+
+    found = rows.select("row", "text").mapInArrow(places, "row long, start int, window long")
+    counted = found.groupBy("window").agg(F.count("*").alias("n"), F.min("row").alias("row"), F.min("start").alias("start"))
+    return counted.where("n = 1").groupBy("row").agg(F.collect_list("start").alias("lone"))
+
+
+def join_kept(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray, keep: np.ndarray) -> pa.Array:
+    """Each text's words where ``keep`` holds, joined by one space."""
+    kept = np.flatnonzero(keep)
+    splits = np.searchsorted(kept, bounds)
+    # All but a text's last kept word take the byte after them along as a space.
+    space = np.ones(len(kept), np.int64)
+    space[splits[1:][np.diff(splits) > 0] - 1] = 0
+    begin, end = starts[kept], ends[kept]
+    data = data.copy()
+    data[end[space == 1]] = 32
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[begin] += 1
+    edges[end + space] -= 1
+    sizes = np.concatenate([[0], np.cumsum(end + space - begin)])
+    text = data[np.cumsum(edges[:-1], dtype=np.int8) > 0]
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(sizes[splits].astype(np.int32)), pa.py_buffer(text))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id", text_col: str = "text", bits: int = CELL_BITS) -> DataFrame:
@@ -138,31 +158,24 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "d
     text or another, is removed; ``kept`` is the rest, joined by one space.  A
     null text has no words.  Rows repeated exactly count as two places.
     """
-    rows = keyed(docs, id_col, text_col)
-    repeated = repeated_windows(rows, window, bits)
+    rows = keyed(docs, id_col, text_col).withColumn("row", F.xxhash64("row_key"))
+    sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(rows, window, bits))
     schema = T.StructType([*rows.select("row_key", "id").schema, *T._parse_datatype_string("n_words long, n_removed long, kept string")])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("starts")
             for first, last, data, offsets in text_chunks(batch.column("text")):
+                part = batch.slice(first, last - first)
                 bounds, starts, ends = find_words(data, offsets)
-                raw, kept, removed = data.tobytes(), [], []
-                for i in range(last - first):
-                    a, b = bounds[i], bounds[i + 1]
-                    keep = np.ones(b - a, bool)
-                    if lists[first + i].is_valid:
-                        edges = np.zeros(b - a + 1, np.int64)
-                        at = lists[first + i].values.to_numpy()
-                        edges[at] += 1
-                        np.subtract.at(edges, at + window, 1)
-                        keep = np.cumsum(edges)[:-1] == 0
-                    words = np.flatnonzero(keep) + a
-                    kept.append(b" ".join([raw[s:e] for s, e in zip(starts[words].tolist(), ends[words].tolist())]))
-                    removed.append(int(b - a - len(words)))
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(n).slice(first, last - first) for n in ("row_key", "id")), pa.array(np.diff(bounds), pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
-                    schema.names,
-                )
-
-    return rows.join(repeated, "row_key", "left").select("row_key", "id", "text", "starts").mapInArrow(cut, schema)
+                begins = np.zeros(len(starts) + window, np.int64)
+                begins[window + repeated_starts(hash_words(data, starts, ends), bounds, window, sketch.value, bits)] = 1
+                lone = part.column("lone")
+                begins[window + bounds[pc.list_parent_indices(lone).to_numpy()] + pc.list_flatten(lone).to_numpy()] = 0
+                # A word is covered if a window starts at it or up to window - 1 words before.
+                begun = np.cumsum(begins)
+                keep = begun[window:] == begun[:-window]
+                n_kept = np.diff(np.concatenate([[0], np.cumsum(keep)])[bounds])
+                columns = [pa.array(np.diff(bounds), pa.int64()), pa.array(np.diff(bounds) - n_kept, pa.int64()), join_kept(data, bounds, starts, ends, keep)]
+                yield pa.RecordBatch.from_arrays([part.column("row_key"), part.column("id"), *columns], schema.names)
+
+    return rows.join(lone_windows(rows, sketch, window, bits), "row", "left").select("row_key", "id", "text", "lone").mapInArrow(cut, schema)
