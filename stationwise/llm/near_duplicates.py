@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationwise.session import materialize
+from stationwise.session import bounded_broadcast, materialize
 
 from .arrow_text import find_words, hash_runs, hash_words, lower_ascii, mix, text_chunks
 from .components import connected_components
@@ -120,7 +120,8 @@ def full_sets(wanted: DataFrame, classes: DataFrame, rows: DataFrame, length: in
                 found = [hashes.tobytes() for hashes in shingle_sets(part.column("text"), length)]
                 yield pa.RecordBatch.from_arrays([part.column("class_id"), pa.array(found, pa.binary())], ["class_id", "hashes"])
 
-    keys = classes.select("class_id", "row_key").join(wanted.distinct(), "class_id")
+    # Few texts are wanted, so they are picked where they are read, if their keys can be sent there.
+    keys = bounded_broadcast(classes.select("class_id", "row_key").join(wanted.distinct(), "class_id"))
     return materialize(rows.join(keys, "row_key").select("class_id", "text").mapInArrow(sets, "class_id long, hashes binary"), "sets")
 
 
