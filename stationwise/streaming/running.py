@@ -9,16 +9,18 @@ whatever order micro-batches arrive in.
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from stationwise.operators.extremes import extreme_rows
 from stationwise.operators.observations import has_key, observations_from_records
+from stationwise.plans.station_store import StationStore
 from stationwise.schema import MEASURES, STATUS_OK
+from stationwise.session import scratch_scope
+
+from .upsert import batch_label, stage_batch
 
 
 def fetch_status(fetch_log: DataFrame) -> DataFrame:
@@ -72,46 +74,29 @@ def merged_revisions(records: DataFrame) -> DataFrame:
     )
 
 
-MAX_CANDIDATE_SCHEMA = "station string, year int, month int, rain double"
-
-# The pandas function below runs on Python workers; shipping this module by
-# value means workers need only pandas, not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+RAIN_MAX_SCHEMA = "station string, year int, month int, rain double"
 
 
-def _keep_running_max(key, batches, state):
-    """Rows of one station that could still be at its maximum rain.
+def keep_rain_max(store: StationStore, dataset: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps each station's wettest months so
+    far, ties and repeats included, in ``dataset``.
 
-    State is the station's running maximum.  Arrow batches of the station's
-    new rows are scanned one at a time, keeping only candidates: rows equal
-    to the running maximum, and rows without rain while the station has no
-    rain value at all.  Rows below the maximum are dropped for good, since
-    the maximum only grows, so memory holds candidates, never the group.
+    A micro-batch brings its own wettest months; of these and the ones kept
+    before, the wettest stay.  A station without rain values keeps all its
+    rows until the first value comes.  A replayed micro-batch does nothing.
     """
-    best = state.get[0] if state.exists else None
-    kept = []
-    for pdf in batches:
-        batch_max = pdf["rain"].max()
-        if pd.notna(batch_max) and (best is None or batch_max > best):
-            best = float(batch_max)
-            kept = [k[k["rain"] == best] for k in kept]
-        kept.append(pdf[pdf["rain"].isna()] if best is None else pdf[pdf["rain"] == best])
-    if best is not None:
-        state.update((best,))
-    for part in kept:
-        if len(part):
-            yield part[["station", "year", "month", "rain"]]
-
-
-def rain_max_candidates(records: DataFrame) -> DataFrame:
-    """Append-only stream of rows that can be at their station's maximum
-    rain; ``extreme_rows`` over everything it emitted gives the exact
-    per-station maxima with ties."""
-    obs = observations_from_records(records).select("station", "year", "month", "rain")
-    return obs.groupBy("station").applyInPandasWithState(
-        _keep_running_max,
-        outputStructType=MAX_CANDIDATE_SCHEMA,
-        stateStructType="max_rain double",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        label = batch_label(batch_id)
+        if label in store.labels():
+            return
+        with scratch_scope(store.spark):
+            rain = observations_from_records(batch).select("station", "year", "month", "rain")
+            new = stage_batch(extreme_rows(rain, "rain", "max", ["station"]), store.root, label)
+            kept = store.read(dataset)
+            kept = kept.join(new.select(F.col("station").alias("touched")).distinct(), F.col("station").eqNullSafe(F.col("touched")), "left_semi")
+            rows = stage_batch(extreme_rows(new.unionByName(kept), "rain", "max", ["station"]), store.root, label)
+            if store.replace(rows, {dataset: rows}, label) is None:
+                store.mark_done(label)
+
+    return apply

@@ -81,10 +81,15 @@ def test_running_rain_max_and_counts_equal_batch(spark, scratch):
         _land(spark, rows[k::3], MONTHLY_RECORDS, land, f"c{k}")
     stream = lambda: read_landing(spark, f"{land}/*/*.parquet", "monthly_records", 1)
 
-    cand = f"{scratch}/candidates"
-    run_to_end(running.rain_max_candidates(stream()).writeStream.format("parquet")
-               .option("path", cand).outputMode("append"), f"{scratch}/ck1")
-    got = extreme_rows(spark.read.parquet(cand), "rain", "max", ["station"])
+    # A restart in the middle: the second run goes on from the kept rows.
+    best = StationStore(spark, f"{scratch}/rain-max", {"r": running.RAIN_MAX_SCHEMA}, 8)
+    keep = lambda: run_to_end(stream().writeStream.foreachBatch(running.keep_rain_max(best, "r")), f"{scratch}/ck1")
+    keep()
+    late = [("s3", 2020, 1, 1.0, 0.0, 0, 2.0, None, 9, None), ("s0", 2020, 1, 1.0, 0.0, 0, 10.0, None, 9, None)]
+    _land(spark, late, MONTHLY_RECORDS, land, "late")
+    keep()
+    records = records.unionByName(spark.createDataFrame(late, MONTHLY_RECORDS))
+    got = best.read("r")
     want = extreme_rows(records.select("station", "year", "month", "rain"), "rain", "max", ["station"])
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
 
@@ -92,7 +97,7 @@ def test_running_rain_max_and_counts_equal_batch(spark, scratch):
     run_to_end(running.record_counts(stream()).writeStream.outputMode("update")
                .foreachBatch(keyed_upsert(store, "r")), f"{scratch}/ck2")
     counts = {r.station: r.measures for r in store.read("r").collect()}
-    assert counts == {f"s{k}": 75 for k in range(4)}
+    assert counts == {"s0": 76, "s1": 75, "s2": 75, "s3": 76}
 
 
 def test_quarantine_stream_appends_each_rejected_line_once(spark, scratch):
