@@ -184,7 +184,10 @@ def compare_in_blocks(nodes: DataFrame, classes: DataFrame, rows: DataFrame, len
         F.ceil(F.count_if(F.col("component") != F.col("main")) / BLOCK).cast("int").alias("outside"),
         F.ceil(F.count_if(F.col("component") == F.col("main")) / BLOCK).cast("int").alias("inside"),
     )
-    number = lambda n: F.pmod(F.xxhash64("class_id"), n).cast("int")
+
+    def number(n: Column) -> Column:
+        return F.pmod(F.xxhash64("class_id"), n).cast("int")
+
     outer = F.col("component") != F.col("main")
     block = F.when(outer, number(F.col("outside"))).otherwise(F.col("outside") + number(F.greatest("inside", F.lit(1))))
     others = F.sequence(F.lit(0), F.when(outer, F.col("outside") + F.col("inside")).otherwise(F.col("outside")) - 1)

@@ -110,7 +110,9 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, id_col: str =
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     n_index, longest = index.agg(F.count("*"), F.max(norm)).first()
     n_blocks, n_sets = math.ceil(n_index / BLOCK_VECTORS) or 1, math.ceil(asked.count() / QUERY_SET) or 1
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
     def search(key: tuple, block: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         out = []

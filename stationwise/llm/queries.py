@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (
@@ -92,6 +92,9 @@ def documents_without_boilerplate(spark: SparkSession, tables: str) -> DataFrame
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Every page as it is read back from web archives."""
-    page = lambda name: F.regexp_extract(name, r"(\d+)$", 1).try_cast("long")
+
+    def page(name: str) -> Column:
+        return F.regexp_extract(name, r"(\d+)$", 1).try_cast("long")
+
     read = warc.archive_pages(table(spark, tables, "pages"))
     return read.select(page("name").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))

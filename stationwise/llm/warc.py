@@ -53,7 +53,9 @@ def records(pages: DataFrame, min_bytes: int = 0, id_col: str = "page_id", url_c
     shared = digests.where(F.col("size") >= min_bytes).groupBy("digest").agg(F.count("*").alias("n"), F.max("id").alias("response")).where("n > 1")
     revisits = digests.join(shared, "digest").where("not id <=> response").select(F.struct("id", "digest").alias("key"), "response").distinct()
 
-    name = lambda page: F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
+    def name(page: Column) -> Column:
+        return F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
+
     revisit = F.col("response").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("html").cast("string"), F.lit(END))
     block = F.concat(http, F.when(revisit, F.lit("")).otherwise(F.col("html")))
