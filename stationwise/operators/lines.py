@@ -114,31 +114,19 @@ def download_structure(lines: DataFrame) -> DataFrame:
     One row per ``fetch_id``: its station, distinct lines, marker position,
     number of data lines, whether a footer appears, and rejected data lines.
     """
-    markers = bounded_broadcast(file_markers(lines))
-    per_file = lines.groupBy("fetch_id").agg(
-        F.max("station").alias("station"),
-        F.count_distinct("line_no").alias("n_lines"),
-        F.bool_or(is_footer(F.col("line"))).alias("has_footer"),
-    )
-    data_counts = (
-        classify_lines(extract_data_lines(lines, markers))
-        .groupBy("fetch_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_data_lines"),
-            F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
-        )
-    )
+    once = lines.select(*LINE_COLUMNS).distinct()
+    marked = classify_lines(once).join(bounded_broadcast(file_markers(lines)), "fetch_id", "left")
+    footer = is_footer(F.col("line"))
+    is_data = (F.col("line_no") > F.col("marker_line_no")) & ~footer
     return (
-        per_file.join(markers, "fetch_id", "left")
-        .join(data_counts, "fetch_id", "left")
-        .select(
-            "fetch_id",
-            "station",
-            "n_lines",
-            F.col("marker_line_no").cast("int").alias("marker_line_no"),
-            F.coalesce("n_data_lines", F.lit(0)).cast("bigint").alias("n_data_lines"),
-            "has_footer",
-            F.coalesce("n_rejected", F.lit(0)).cast("bigint").alias("n_rejected"),
+        marked.groupBy("fetch_id")
+        .agg(
+            F.max("station").alias("station"),
+            F.count("line_no").alias("n_lines"),
+            F.max("marker_line_no").cast("int").alias("marker_line_no"),
+            F.count_if(is_data).alias("n_data_lines"),
+            F.coalesce(F.bool_or(footer), F.lit(False)).alias("has_footer"),
+            F.count_if(is_data & F.col("reason").isNotNull()).alias("n_rejected"),
         )
     )
 

@@ -8,13 +8,15 @@ one with the highest mean temperature.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationwise.operators.extremes import extreme_rows, extremes_with_kind
 from stationwise.operators.ranking import rank_descending
-from stationwise.session import materialize
 from stationwise.schema import MEASURES
+from stationwise.session import bounded_broadcast, materialize
 
 DEFAULT_MONTH = 5
 
@@ -159,25 +161,50 @@ def measure_extreme_rows(
     return extreme_rows(values, "value", kind, by=["station"] if per_station else [])
 
 
-def _long_measures(obs: DataFrame) -> DataFrame:
-    """One row per observation and measure: ``station, year, month, measure, value``."""
-    return obs.select(
-        "station",
-        "year",
-        "month",
-        *[F.col(m).cast("double").alias(m) for m in MEASURES],
-    ).unpivot(["station", "year", "month"], list(MEASURES), "measure", "value")
+def _measure_values(obs: DataFrame) -> DataFrame:
+    return obs.select("station", "year", "month", *[F.col(m).cast("double").alias(m) for m in MEASURES])
+
+
+def _all_extremes() -> list[Column]:
+    """The highest and lowest value of every measure, for one aggregate."""
+    return [f(m).alias(f"{kind}_{m}") for m in MEASURES for kind, f in (("max", F.max), ("min", F.min))]
+
+
+def _record_months(values: DataFrame, extreme: Callable[[str], Column]) -> DataFrame:
+    """``station, year, month, measure, kind, value``: a row for each extreme
+    that an observation attains.  ``extreme`` gives the column or constant of
+    a name from ``_all_extremes``.  As in ``extreme_rows``, a missing value
+    attains a missing maximum and never a minimum."""
+    hits = [
+        F.when(attained, F.struct(F.lit(m).alias("measure"), F.lit(kind).alias("kind"), F.col(m).alias("value")))
+        for m in MEASURES
+        for kind, attained in (
+            ("max", F.col(m).eqNullSafe(extreme(f"max_{m}"))),
+            ("min", F.col(m) == extreme(f"min_{m}")),
+        )
+    ]
+    return values.select(
+        "station", "year", "month", F.inline(F.filter(F.array(*hits), lambda hit: hit.isNotNull()))
+    )
 
 
 def station_extremes_summary(obs: DataFrame) -> DataFrame:
     """Every station's record months: highest and lowest of each measure."""
-    hits = extremes_with_kind(_long_measures(obs), "value", by=["station", "measure"])
+    values = _measure_values(obs)
+    extremes = values.groupBy(F.col("station").alias("of_station")).agg(*_all_extremes())
+    extremes = bounded_broadcast(extremes)
+    joined = values.join(extremes, values["station"].eqNullSafe(extremes["of_station"]))
+    hits = _record_months(joined, F.col)
     return hits.select("station", "measure", "kind", "year", "month", "value")
 
 
 def overall_extremes_summary(obs: DataFrame) -> DataFrame:
-    """Network-wide record months: highest and lowest of each measure."""
-    hits = extremes_with_kind(_long_measures(obs), "value", by=["measure"])
+    """Network-wide record months: highest and lowest of each measure.
+
+    The ten extremes are one row, so they go into the second scan as constants."""
+    values = _measure_values(obs)
+    extremes = values.agg(*_all_extremes()).first()
+    hits = _record_months(values, lambda name: F.lit(extremes[name]).cast("double"))
     return hits.select("measure", "kind", "station", "year", "month", "value")
 
 
