@@ -5,6 +5,8 @@ of words, then by their leading words, then by the words that stay the same
 while a field varies.  Words with digits are always fields.  In a longer line
 any one quarter after the leading words may be a field as well, so a licence
 with another name in it, or a footer with another title, ends in the same leaf.
+Very short lines and lines mostly of fields have too few words to tell fields
+from text; their leaf is their exact words.
 
 A leaf is a hash, and counting its documents is one aggregate; all of it is
 DataFrame functions.
@@ -21,7 +23,7 @@ from .rows import row_key
 
 # A template recurs when it is in so many documents.
 MIN_DOCUMENTS = 10
-# Shorter lines have no template: they recur by chance.
+# Shorter lines have no fields: what is left would match by chance.
 MIN_WORDS = 3
 LEADING_WORDS = 2
 # Lines of so many words may vary in a quarter of them.
@@ -31,10 +33,16 @@ QUARTERS = 4
 # A word with a digit in it, found in one pass over the text.
 FIELD = "<*>"
 NUMBER_FIELD = r"(?<!\S)[^\s\d]*+\d\S*+"
+BLANKS = " \t\r\f\v"
 
 
-def leaves(words: Column) -> Column:
-    """The leaves that a line of ``words`` ends in."""
+def words_of(line: Column) -> Column:
+    return F.split(F.btrim(line, F.lit(BLANKS)), r"\s+")
+
+
+def leaves(words: Column, line: Column) -> Column:
+    """The leaves that ``line`` ends in; ``words`` are its words with fields
+    in place of those with digits.  A blank line has none."""
     size, rest = F.size(words), F.size(words) - LEADING_WORDS
 
     def without(quarter: int) -> Column:
@@ -43,10 +51,10 @@ def leaves(words: Column) -> Column:
         return F.xxhash64(size, F.slice(words, F.lit(1), first), F.lit(quarter), F.slice(words, last + 1, size - last))
 
     whole = F.xxhash64(size, words)
-    # A line mostly of fields, such as a row of figures, has no template.
     fixed = F.size(F.array_remove(words, FIELD))
     return (
-        F.when((size < MIN_WORDS) | (2 * fixed < size), F.array().cast("array<long>"))
+        F.when(words[0] == "", F.array().cast("array<long>"))
+        .when((size < MIN_WORDS) | (2 * fixed < size), F.array(F.xxhash64(words_of(line))))
         .when(size < FIELD_WORDS, F.array(whole))
         .otherwise(F.array(whole, *[without(q) for q in range(QUARTERS)]))
     )
@@ -57,14 +65,15 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id
 
     Lines whose template is in ``min_documents`` documents or more go from all
     of them but the one with the smallest id, so nothing is lost altogether.
-    Every document is returned, even if no line is left.  Null texts stay null;
-    blank and very short lines and lines mostly of numbers stay.  Of templates that only rows without an
-    id have, all lines stay.
+    Every document is returned, even if no line is left.  Null texts stay null
+    and blank lines stay.  Very short lines and lines mostly of numbers go if
+    they recur word for word.  Of templates that only rows without an id have,
+    all lines stay.
     """
     rows = docs.select(row_key(docs, id_col, text_col).alias("row_key"), docs[id_col].alias("id"), docs[text_col].alias("text"))
     lines = F.split(F.regexp_replace("text", NUMBER_FIELD, FIELD), "\n")
-    words = rows.where("text is not null").select("row_key", "id", F.transform(lines, lambda line: F.split(F.trim(line), r"\s+")).alias("words"))
-    found = materialize(words.select("row_key", "id", F.transform("words", leaves).alias("leaves")), "lines")
+    ends = F.zip_with(F.transform(lines, words_of), F.split("text", "\n"), leaves)
+    found = materialize(rows.where("text is not null").select("row_key", "id", ends.alias("leaves")), "lines")
 
     counted = found.select("id", F.explode(F.array_distinct(F.flatten("leaves"))).alias("leaf"))
     templates = counted.groupBy("leaf").agg(F.count("*").alias("n"), F.min("id").alias("first_id")).where(F.col("n") >= min_documents)

@@ -20,10 +20,17 @@ def test_recurring_lines_stay_once(spark):
     assert sum(map(len, got.values())) == len(rows)
     assert got[0] == [(rows[0][1], 0)]  # the first document keeps its lines
     for i in range(1, 12):
-        assert set(got[i]) == {(rows[i][1].split("\n")[0] + "\nok", 2)}
+        assert set(got[i]) == {(rows[i][1].split("\n")[0], 3)}
     assert got[50] == [(None, 0)] and got[51] == [("", 0)] and got[52] == [("", 1)] and got[None] == [("", 1)]
 
 
+def test_short_lines_and_lines_of_numbers_go_word_for_word(spark):
+    """The telephone numbers are made up."""
+    rows = [(i, f"Home\nRead more\n\t\nTel. 0800 123 456\nTel. 0800 123 {i}\nw{i}") for i in range(10)]
+    got = {r.doc.doc_id: (r.kept_text, r.n_dropped) for r in line_templates.drop_recurring_lines(frame(spark, rows)).collect()}
+    assert got == {0: (rows[0][1], 0)} | {i: (f"\t\nTel. 0800 123 {i}\nw{i}", 3) for i in range(1, 10)}
+
+
 def test_plain_documents_keep_all_lines(spark):
     rows = [(i, t) for i, t in documents()[:60]]
     got = line_templates.drop_recurring_lines(frame(spark, rows)).collect()
