@@ -2,9 +2,10 @@
 
 Lines descend a tree of fixed depth, as in log parsing: first by their number
 of words, then by their leading words, then by the words that stay the same
-while a field varies.  Words with digits are always fields.  In a longer line
-any one quarter after the leading words may be a field as well, so a licence
-with another name in it, or a footer with another title, ends in the same leaf.
+while a field varies.  Words with digits are always fields.  After the leading
+words, any one word of a line may be a field as well, and any two quarters of a
+longer line, so a byline with another name, or a licence with another holder
+and title, ends in the same leaf.
 Very short lines and lines mostly of fields have too few words to tell fields
 from text; their leaf is their exact words.
 
@@ -14,6 +15,8 @@ DataFrame functions.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +29,8 @@ MIN_DOCUMENTS = 10
 # Shorter lines have no fields: what is left would match by chance.
 MIN_WORDS = 3
 LEADING_WORDS = 2
-# Lines of so many words may vary in a quarter of them.
+# Lines of so many words may vary in one word, or in two quarters of them.
+ONE_FIELD_WORDS = 4
 FIELD_WORDS = 12
 QUARTERS = 4
 
@@ -44,19 +48,25 @@ def leaves(words: Column, line: Column) -> Column:
     """The leaves that ``line`` ends in; ``words`` are its words with fields
     in place of those with digits.  A blank line has none."""
     size, rest = F.size(words), F.size(words) - LEADING_WORDS
+    fixed = F.size(F.array_remove(words, FIELD))
 
-    def without(quarter: int) -> Column:
-        first = LEADING_WORDS + F.floor(rest * quarter / QUARTERS).cast("int")
-        last = LEADING_WORDS + F.floor(rest * (quarter + 1) / QUARTERS).cast("int")
-        return F.xxhash64(size, F.slice(words, F.lit(1), first), F.lit(quarter), F.slice(words, last + 1, size - last))
+    def without(place: Column) -> Column:
+        return F.xxhash64(size, place, F.slice(words, F.lit(1), place), F.slice(words, place + 2, size))
 
-    whole = F.xxhash64(size, words)
-    fixed = F.size(F.array_remove(words, FIELD))
+    def quarter(number: int) -> Column:
+        first, last = (F.floor(rest * n / QUARTERS).cast("int") for n in (number, number + 1))
+        return F.slice(words, LEADING_WORDS + 1 + first, last - first)
+
+    def with_quarters(a: int, b: int) -> Column:
+        return F.xxhash64(size, F.slice(words, 1, LEADING_WORDS), F.lit(a), quarter(a), F.lit(b), quarter(b))
+
+    # Lines that agree in all words share the leaves with a field left out too.
     return (
         F.when(words[0] == "", F.array().cast("array<long>"))
         .when((size < MIN_WORDS) | (2 * fixed < size), F.array(F.xxhash64(words_of(line))))
-        .when(size < FIELD_WORDS, F.array(whole))
-        .otherwise(F.array(whole, *[without(q) for q in range(QUARTERS)]))
+        .when((size < ONE_FIELD_WORDS) | ((size < FIELD_WORDS) & (2 * (fixed - 1) < size)), F.array(F.xxhash64(size, words)))
+        .when(size < FIELD_WORDS, F.transform(F.sequence(F.lit(LEADING_WORDS), size - 1), without))
+        .otherwise(F.array(*[with_quarters(a, b) for a, b in combinations(range(QUARTERS), 2)]))
     )
 
 

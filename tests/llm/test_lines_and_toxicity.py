@@ -31,6 +31,15 @@ def test_short_lines_and_lines_of_numbers_go_word_for_word(spark):
     assert got == {0: (rows[0][1], 0)} | {i: (f"\t\nTel. 0800 123 {i}\nw{i}", 3) for i in range(1, 10)}
 
 
+def test_lines_with_varying_words_go(spark):
+    """The names are made up."""
+    notice = "This page was written by {0} for the readers of our {0} section and may be shared"
+    names = ["name" + chr(97 + i) for i in range(10)]
+    rows = [(i, f"Posted by {name} in Sports\n{notice.format(name)}\n{name} {name} in Sports") for i, name in enumerate(names)]
+    got = {r.doc.doc_id: (r.kept_text, r.n_dropped) for r in line_templates.drop_recurring_lines(frame(spark, rows)).collect()}
+    assert got == {0: (rows[0][1], 0)} | {i: (f"{names[i]} {names[i]} in Sports", 2) for i in range(1, 10)}
+
+
 def test_plain_documents_keep_all_lines(spark):
     rows = [(i, t) for i, t in documents()[:60]]
     got = line_templates.drop_recurring_lines(frame(spark, rows)).collect()
