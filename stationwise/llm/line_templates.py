@@ -7,7 +7,8 @@ words, any one word of a line may be a field as well, and any two quarters of a
 longer line, so a byline with another name, or a licence with another holder
 and title, ends in the same leaf.
 Very short lines and lines mostly of fields have too few words to tell fields
-from text; their leaf is their exact words.
+from text; their leaf is their exact words.  So is one leaf of a line too long
+to recur by chance, for which two documents are enough.
 
 A leaf is a hash, and counting its documents is one aggregate; all of it is
 DataFrame functions.
@@ -26,6 +27,10 @@ from .rows import row_key
 
 # A template recurs when it is in so many documents.
 MIN_DOCUMENTS = 10
+# Lines of so many characters do not recur by chance: word for word, two
+# documents are enough.
+LONG_LINE = 50
+LONG_LINE_DOCUMENTS = 2
 # Shorter lines have no fields: what is left would match by chance.
 MIN_WORDS = 3
 LEADING_WORDS = 2
@@ -44,6 +49,12 @@ def words_of(line: Column) -> Column:
     return F.split(F.btrim(line, F.lit(BLANKS)), r"\s+")
 
 
+def leaf(*parts: Column, long: bool = False) -> Column:
+    """A hash of ``parts``, odd for the exact words of a long line."""
+    found = F.xxhash64(*parts)
+    return found.bitwiseOR(F.lit(1)) if long else found.bitwiseAND(F.lit(-2))
+
+
 def leaves(words: Column, line: Column) -> Column:
     """The leaves that ``line`` ends in; ``words`` are its words with fields
     in place of those with digits.  A blank line has none."""
@@ -51,30 +62,33 @@ def leaves(words: Column, line: Column) -> Column:
     fixed = F.size(F.array_remove(words, FIELD))
 
     def without(place: Column) -> Column:
-        return F.xxhash64(size, place, F.slice(words, F.lit(1), place), F.slice(words, place + 2, size))
+        return leaf(size, place, F.slice(words, F.lit(1), place), F.slice(words, place + 2, size))
 
     def quarter(number: int) -> Column:
         first, last = (F.floor(rest * n / QUARTERS).cast("int") for n in (number, number + 1))
         return F.slice(words, LEADING_WORDS + 1 + first, last - first)
 
     def with_quarters(a: int, b: int) -> Column:
-        return F.xxhash64(size, F.slice(words, 1, LEADING_WORDS), F.lit(a), quarter(a), F.lit(b), quarter(b))
+        return leaf(size, F.slice(words, 1, LEADING_WORDS), F.lit(a), quarter(a), F.lit(b), quarter(b))
 
+    exact = F.when(fixed == size, words).otherwise(words_of(line))
+    long = F.when(F.char_length(line) >= LONG_LINE, F.array(leaf(exact, long=True))).otherwise(F.array().cast("array<long>"))
     # Lines that agree in all words share the leaves with a field left out too.
-    return (
-        F.when(words[0] == "", F.array().cast("array<long>"))
-        .when((size < MIN_WORDS) | (2 * fixed < size), F.array(F.xxhash64(words_of(line))))
-        .when((size < ONE_FIELD_WORDS) | ((size < FIELD_WORDS) & (2 * (fixed - 1) < size)), F.array(F.xxhash64(size, words)))
+    ends = (
+        F.when((size < MIN_WORDS) | (2 * fixed < size), F.array(leaf(exact)))
+        .when((size < ONE_FIELD_WORDS) | ((size < FIELD_WORDS) & (2 * (fixed - 1) < size)), F.array(leaf(size, words)))
         .when(size < FIELD_WORDS, F.transform(F.sequence(F.lit(LEADING_WORDS), size - 1), without))
         .otherwise(F.array(*[with_quarters(a, b) for a, b in combinations(range(QUARTERS), 2)]))
     )
+    return F.when(words[0] != "", F.concat(ends, long)).otherwise(F.array().cast("array<long>"))
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` as one column ``doc``, with ``kept_text`` and ``n_dropped``.
 
     Lines whose template is in ``min_documents`` documents or more go from all
-    of them but the one with the smallest id, so nothing is lost altogether.
+    of them but the one with the smallest id, so nothing is lost altogether;
+    so do long lines that two documents share word for word.
     Every document is returned, even if no line is left.  Null texts stay null
     and blank lines stay.  Very short lines and lines mostly of numbers go if
     they recur word for word.  Of templates that only rows without an id have,
@@ -86,7 +100,8 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id
     found = materialize(rows.where("text is not null").select("row_key", "id", ends.alias("leaves")), "lines")
 
     counted = found.select("id", F.explode(F.array_distinct(F.flatten("leaves"))).alias("leaf"))
-    templates = counted.groupBy("leaf").agg(F.count("*").alias("n"), F.min("id").alias("first_id")).where(F.col("n") >= min_documents)
+    enough = F.when(F.col("leaf") % 2 != 0, min(LONG_LINE_DOCUMENTS, min_documents)).otherwise(min_documents)
+    templates = counted.groupBy("leaf").agg(F.count("*").alias("n"), F.min("id").alias("first_id")).where(F.col("n") >= enough)
     places = found.select("row_key", "id", F.posexplode("leaves").alias("line", "leaves")).select("row_key", "id", "line", F.explode("leaves").alias("leaf"))
     later = places.join(bounded_broadcast(templates.select("leaf", "first_id")), "leaf").where("first_id is not null and not id <=> first_id")
     dropped = later.groupBy("row_key").agg(F.collect_set("line").alias("dropped"))

@@ -40,6 +40,13 @@ def test_lines_with_varying_words_go(spark):
     assert got == {0: (rows[0][1], 0)} | {i: (f"{names[i]} {names[i]} in Sports", 2) for i in range(1, 10)}
 
 
+def test_long_lines_go_from_the_second_document_on(spark):
+    notice = "This program is free software: you can redistribute it under version {} of the licence."
+    rows = [(1, f"one\n{notice.format(2)}\nAll rights reserved."), (2, f"two\n{notice.format(2)}\nAll rights reserved."), (3, notice.format(3))]
+    got = {r.doc.doc_id: r.kept_text for r in line_templates.drop_recurring_lines(frame(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "two\nAll rights reserved.", 3: rows[2][1]}
+
+
 def test_plain_documents_keep_all_lines(spark):
     rows = [(i, t) for i, t in documents()[:60]]
     got = line_templates.drop_recurring_lines(frame(spark, rows)).collect()
