@@ -83,12 +83,14 @@ def leaves(words: Column, line: Column) -> Column:
     return F.when(words[0] != "", F.concat(ends, long)).otherwise(F.array().cast("array<long>"))
 
 
-def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_recurring_lines(
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id_col: str = "doc_id", text_col: str = "text", long_line_documents: int = LONG_LINE_DOCUMENTS
+) -> DataFrame:
     """``docs`` as one column ``doc``, with ``kept_text`` and ``n_dropped``.
 
     Lines whose template is in ``min_documents`` documents or more go from all
     of them but the one with the smallest id, so nothing is lost altogether;
-    so do long lines that two documents share word for word.
+    so do long lines that ``long_line_documents`` share word for word.
     Every document is returned, even if no line is left.  Null texts stay null
     and blank lines stay.  Very short lines and lines mostly of numbers go if
     they recur word for word.  Of templates that only rows without an id have,
@@ -100,7 +102,7 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id
     found = materialize(rows.where("text is not null").select("row_key", "id", ends.alias("leaves")), "lines")
 
     counted = found.select("id", F.explode(F.array_distinct(F.flatten("leaves"))).alias("leaf"))
-    enough = F.when(F.col("leaf") % 2 != 0, min(LONG_LINE_DOCUMENTS, min_documents)).otherwise(min_documents)
+    enough = F.when(F.col("leaf") % 2 != 0, min(long_line_documents, min_documents)).otherwise(min_documents)
     templates = counted.groupBy("leaf").agg(F.count("*").alias("n"), F.min("id").alias("first_id")).where(F.col("n") >= enough)
     places = found.select("row_key", "id", F.posexplode("leaves").alias("line", "leaves")).select("row_key", "id", "line", F.explode("leaves").alias("leaf"))
     later = places.join(bounded_broadcast(templates.select("leaf", "first_id")), "leaf").where("first_id is not null and not id <=> first_id")

@@ -9,6 +9,9 @@ from . import decontamination, line_templates, near_duplicates
 from .queries import packed_documents, table, toxicity_of
 from .rows import row_key
 
+# Of a near copy, recurring lines leave less than this share of the text.
+LEAST_LEFT = 0.3
+
 
 def columns_of(docs: DataFrame, **changed: Column) -> list[Column]:
     """The columns of ``docs``, which is packed as ``doc``, some of them changed."""
@@ -21,10 +24,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Remove lines that recur across documents; every document stays."""
-    kept = line_templates.drop_recurring_lines(docs)
-    length = F.char_length("kept_text").cast(docs.schema["n_chars"].dataType)
-    return kept.select(*columns_of(docs, text=F.col("kept_text"), n_chars=F.when(F.col("n_dropped") > 0, length).otherwise(F.col("doc.n_chars"))))
+    """Remove lines that recur across documents; every document stays.
+
+    A document of which little would be left stays whole: it is most likely a
+    copy, which ``drop_near_copies`` can only find by its text.  For the same
+    reason long lines must recur as often as others here; a pair of near
+    copies would lose the lines they share, and keep the edited ones twice.
+    """
+    kept = line_templates.drop_recurring_lines(docs, long_line_documents=line_templates.MIN_DOCUMENTS)
+    length = F.char_length("kept_text")
+    cut = (F.col("n_dropped") > 0) & (length >= LEAST_LEFT * F.char_length("doc.text"))
+    return kept.select(
+        *columns_of(
+            docs,
+            text=F.when(cut, F.col("kept_text")).otherwise(F.col("doc.text")),
+            n_chars=F.when(cut, length.cast(docs.schema["n_chars"].dataType)).otherwise(F.col("doc.n_chars")),
+        )
+    )
 
 
 def matching(docs: DataFrame, wanted: DataFrame) -> DataFrame:
