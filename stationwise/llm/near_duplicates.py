@@ -98,11 +98,11 @@ def branch(nodes: DataFrame, level: int) -> DataFrame:
 
 def close(a: str, b: str, least: float) -> Column:
     """Whether two sets can reach the similarity ``least``: their sizes allow
-    it and enough minwise tokens agree.  Four standard deviations of the
+    it and enough minwise tokens agree.  Six standard deviations of the
     estimate are allowed for."""
     sizes = F.least(f"{a}.n_shingles", f"{b}.n_shingles") >= least * F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
     agree = F.aggregate(F.zip_with(f"{a}.tokens", f"{b}.tokens", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
-    return sizes & (agree >= int(TOKENS * least - 4 * (TOKENS * least * (1 - least)) ** 0.5))
+    return sizes & (agree >= int(TOKENS * least - 6 * (TOKENS * least * (1 - least)) ** 0.5))
 
 
 def pairs_of(a: DataFrame, b: DataFrame, least: float, also: Column) -> DataFrame:

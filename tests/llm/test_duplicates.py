@@ -55,6 +55,14 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, few, small):
             assert r.component_id == component[r.id]
 
 
+def test_links_at_the_limit_are_found_when_few_tokens_agree(spark):
+    """Eight of ten words are shared, but only 25 of the 48 minwise tokens."""
+    words = [f"s1510w{i}" for i in range(10)]
+    docs = frame(spark, [(1, " ".join(words[:9])), (2, " ".join(words[1:]))])
+    got = near_duplicates.near_duplicates(docs, shingle_words=1).collect()
+    assert [r.component_id for r in got] == [1, 1]
+
+
 def test_joining_links_join_what_all_links_join():
     sets = [np.array(s, np.uint64) for s in ([1, 2, 3, 4, 5], [1, 2, 3, 4, 5, 6], [2, 3, 4, 5, 6], [7, 8], [7, 8])]
     assert {frozenset(x) for x in near_duplicates.joining_links(sets, np.arange(5), 80)} == {frozenset(x) for x in ((1, 0), (1, 2), (4, 3))}
