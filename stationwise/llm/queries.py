@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (
+    chat_format,
+    collocations,
     decontamination,
+    filter_audit,
     line_templates,
     near_duplicates,
     nearest_neighbours,
@@ -98,3 +101,18 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
 
     read = warc.archive_pages(table(spark, tables, "pages"))
     return read.select(page("name").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """What is read back from each conversation after it was formatted."""
+    return chat_format.read_back(chat_format.format_conversations(turns))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filter_audit.filter_orders(table(spark, tables, "documents"), table(spark, tables, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, tables, "documents"))
