@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 # Texts are worked on in pieces of about this many bytes, which bounds a
 # worker's memory; a longer text is a piece of its own.
 CHUNK_BYTES = 1 << 21
+# The same where workers hold much besides.
+SMALL_CHUNK_BYTES = 1 << 18
 
 # Odd factors of the two rolling hashes, and their inverses modulo 2^64.
 BYTE_BASE = 0x9E3779B97F4A7C15
@@ -39,7 +41,7 @@ def mix(values: np.ndarray) -> np.ndarray:
         return values ^ (values >> np.uint64(31))
 
 
-def text_chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """``(first, last, bytes, offsets)`` of slices of ``texts``; null is empty.
 
     Document ``first + i`` is ``bytes[offsets[i]:offsets[i + 1]]``.
@@ -52,7 +54,7 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
         yield first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from stationwise.session import bounded_broadcast, materialize
 
-from .arrow_text import find_words, hash_runs, hash_words, lower_ascii, mix, text_chunks
+from .arrow_text import SMALL_CHUNK_BYTES, find_words, hash_runs, hash_words, lower_ascii, mix, text_chunks
 from .components import connected_components
 from .rows import keyed
 
@@ -44,7 +44,7 @@ TOKENS = 48
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingle hashes, sorted."""
-    for first, last, data, offsets in text_chunks(texts):
+    for first, last, data, offsets in text_chunks(texts, SMALL_CHUNK_BYTES):
         data = lower_ascii(data)
         bounds, starts, ends = find_words(data, offsets)
         words = hash_words(data, starts, ends)
@@ -117,34 +117,27 @@ def full_sets(wanted: DataFrame, classes: DataFrame, rows: DataFrame, length: in
         for batch in batches:
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
-                found = [hashes.tobytes() for hashes in shingle_sets(part.column("text"), length)]
-                yield pa.RecordBatch.from_arrays([part.column("class_id"), pa.array(found, pa.binary())], ["class_id", "hashes"])
+                found = list(shingle_sets(part.column("text"), length))
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                values = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([part.column("class_id"), pa.ListArray.from_arrays(ends, values)], ["class_id", "hashes"])
 
     # Few texts are wanted, so they are picked where they are read, if their keys can be sent there.
     keys = bounded_broadcast(classes.select("class_id", "row_key").join(wanted.distinct(), "class_id"))
-    return materialize(rows.join(keys, "row_key").select("class_id", "text").mapInArrow(sets, "class_id long, hashes binary"), "sets")
+    return materialize(rows.join(keys, "row_key").select("class_id", "text").mapInArrow(sets, "class_id long, hashes array<long>"), "sets")
 
 
 def confirm(pairs: DataFrame, classes: DataFrame, rows: DataFrame, length: int, percent: int) -> DataFrame:
     """Pairs whose full sets reach the similarity."""
     pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                shared = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
     found = full_sets(pairs.select(F.col("a").alias("class_id")).union(pairs.select("b")), classes, rows, length)
     both = (
         pairs.join(found.select(F.col("class_id").alias("b"), F.col("hashes").alias("y")), "b")
         .join(found.select(F.col("class_id").alias("a"), F.col("hashes").alias("x")), "a")
-        .select("a", "b", "x", "y")
+        .withColumn("shared", F.size(F.array_intersect("x", "y")))
     )
-    return materialize(both.mapInArrow(similar, "a long, b long"), "links")
+    return materialize(both.where(100 * F.col("shared") >= percent * (F.size("x") + F.size("y") - F.col("shared"))).select("a", "b"), "links")
 
 
 def joining_links(sets: list[np.ndarray], components: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -176,7 +169,7 @@ def compare_in_blocks(nodes: DataFrame, classes: DataFrame, rows: DataFrame, len
     """
 
     def compare(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.frombuffer(h, np.uint64) for h in members["hashes"]]
+        sets = list(members["hashes"])
         ids = members["class_id"].to_numpy()
         return pd.DataFrame([(ids[i], ids[j]) for i, j in joining_links(sets, members["component"].to_numpy(), percent)], columns=["a", "b"], dtype="int64")
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stationwise.session import materialize
 
-from .arrow_text import text_chunks
+from .arrow_text import SMALL_CHUNK_BYTES, text_chunks
 
 SAMPLE_DOCUMENTS = 20_000
 FEATURES = 1_000
@@ -71,7 +71,7 @@ class SeverityModel:
         slots = np.zeros(1 << SLOT_BITS, bool)
         spread, shift = np.uint64(0x9E3779B97F4A7C15), np.uint64(64 - SLOT_BITS)
         slots[(self.features * spread) >> shift] = True
-        for first, last, data, offsets in text_chunks(texts):
+        for first, last, data, offsets in text_chunks(texts, SMALL_CHUNK_BYTES):
             at, codes = grams(data, offsets)
             maybe = slots[(codes * spread) >> shift]
             at, codes = at[maybe], codes[maybe]
@@ -134,7 +134,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> S
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch.column("toxic").to_numpy() > 0
-            for first, _, data, offsets in text_chunks(batch.column("text")):
+            for first, _, data, offsets in text_chunks(batch.column("text"), SMALL_CHUNK_BYTES):
                 at, codes = grams(data, offsets)
                 document = np.searchsorted(offsets, at, side="right") - 1
                 pairs = np.unique(codes | (document.astype(np.uint64) << np.uint64(8 * GRAM_BYTES)))
@@ -176,12 +176,13 @@ def score(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> Data
     ``is_toxic`` means that a grade above 0 is likelier than not.  A null or
     empty text has no features.
     """
-    packed = docs.select(F.struct("*").alias("doc"), edged(docs[text_col]).alias("text"))
-    schema = packed.select("doc").withColumns({"severity": F.lit(0.0), "is_toxic": F.lit(False)}).schema
 
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chances = model.chances(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(chances.sum(axis=1)), pa.array(chances[:, 0] >= 0.5)], schema.names)
+    # Not to be computed again where ``is_toxic`` is filtered by.
+    @F.arrow_udf("array<double>")
+    def rate(texts: pa.Array) -> pa.Array:
+        chances = model.chances(texts)
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * chances.shape[1], chances.ravel())
 
-    return packed.mapInArrow(rate, schema)
+    rated = docs.select(F.struct("*").alias("doc"), rate.asNondeterministic()(edged(docs[text_col])).alias("chances"))
+    severity = F.aggregate("chances", F.lit(0.0), lambda total, chance: total + chance)
+    return rated.select("doc", severity.alias("severity"), (F.col("chances")[0] >= 0.5).alias("is_toxic"))
