@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import math
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -31,7 +32,24 @@ GROUP_PIECES = 8192
 WEIGHTS = (1.0, 0.01, 0.01)
 
 # How byte-level BPE splits a text before it merges bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space up to the end of a text goes first, as one match.
+SPLIT_PATTERN = r"""\s++$|'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# A text that stands for one token wherever it occurs.
+END_MARK, END_MARK_ID = "<|endoftext|>", 50256
+# Matching needs a stack as deep as a run of white space is long, but for one
+# that ends a text; so texts are cut before the last character of longer runs,
+# which belongs to the next match anyway.
+LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{1000,}+(?=.)", re.S)
+
+
+def whole_matches(text: str) -> Iterator[str]:
+    """Parts of ``text`` that no match crosses."""
+    start = 0
+    for blank in LONG_BLANK.finditer(text):
+        yield text[start : blank.end() - 1]
+        start = blank.end() - 1
+    yield text[start:]
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -57,12 +75,22 @@ def tokenize(docs: DataFrame, ranks: dict[bytes, int], longest: int = SEQUENCE_T
         import tiktoken
 
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+        def encode(text: str) -> np.ndarray:
+            """The ids of ``text`` and the end mark."""
+            ids = []
+            for part in text.split(END_MARK):
+                for whole in whole_matches(part):
+                    ids += encoding.encode_ordinary(whole)
+                ids.append(END_MARK_ID)
+            return np.array([*ids[:-1], END_OF_TEXT], np.int32)
+
         for batch in batches:
             for first in range(0, len(batch), 512):
                 part = batch.slice(first, 512)
                 rows, spans, ids = [], [], []
                 for row, text in enumerate(part.column(1)):
-                    tokens = np.append(np.array(encoding.encode_ordinary(text.as_py() or ""), np.int32), np.int32(END_OF_TEXT))
+                    tokens = encode(text.as_py() or "")
                     for piece, (start, length) in enumerate(cut(len(tokens), longest)):
                         rows.append(row)
                         spans.append((piece, start, length))

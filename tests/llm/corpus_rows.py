@@ -22,6 +22,8 @@ def documents(seed=5):
             copy[rng.randrange(len(copy))] = rng.choice(WORDS)
         texts.append(" ".join(copy))
     texts += [texts[0]] * 5 + ["", " \n\t ", None, None, "one", text(rng, 12000), "z" * 50000]
+    # Made up: runs of white space, and a control string, that upset tokenizers.
+    texts += ["a" + " " * 200000 + "b" + "\n" * 3000 + "c" + " \n" * 1500, " " * 5000 + "<|endoftext|>" + "\t" * 5000 + "<|endoftext|> x"]
     rows = list(enumerate(texts))
     return rows + [rows[3], (None, texts[5])]
 
