@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from stationwise.session import bounded_broadcast, materialize
 
-from .arrow_text import find_words, hash_runs, hash_words, mix, run_starts, text_chunks
+from .arrow_text import SMALL_CHUNK_BYTES, find_words, hash_runs, hash_words, mix, run_starts, text_chunks
 
 MAX_WORDS = 3
 MIN_COUNT = 10
@@ -100,7 +100,7 @@ def flags_of(keys: DataFrame, bits: int) -> np.ndarray:
 def phrases_of(batch: pa.RecordBatch, longest: int) -> Iterator[tuple[int, Phrases]]:
     """``(first row, phrases)`` of slices of a batch of ``text, seed``."""
     seeds = batch.column("seed").to_numpy().view(np.uint64)
-    for first, last, data, offsets in text_chunks(batch.column("text")):
+    for first, last, data, offsets in text_chunks(batch.column("text"), 2 * SMALL_CHUNK_BYTES):
         yield first, Phrases(data, offsets, seeds[first:last], longest)
 
 
