@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stationwise.operators import downloads, lines, observations
 from stationwise.operators.extremes import extreme_rows
-from stationwise.plans import climate_trends, incremental, reports
+from stationwise.plans import climate_trends, history, incremental, neighbours, reports
 from stationwise.plans.ingest import (
     IncompleteLoadError,
     classify_current_files,
@@ -25,7 +25,7 @@ from stationwise.plans.ingest import (
     run_ingest,
     write_parsed_lines,
 )
-from stationwise.schema import OBSERVATION_COLUMNS
+from stationwise.schema import MEASURES, OBSERVATION_COLUMNS
 from stationwise.session import bounded_broadcast, materialize, new_output_dir
 from stationwise.sources.tables import (
     read_fetch_log,
@@ -172,6 +172,41 @@ network_temperature_anomalies = _trend(climate_trends.network_temperature_anomal
 drought_events = _trend(climate_trends.drought_events)
 
 
+def rain_return_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly rain that each station must expect once in 10, 50 and 100 years."""
+    return climate_trends.rain_return_levels(ingest_observations(*_load_inputs(spark, tables_dir)))
+
+
+def network_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Climate by latitude band, decade and season, with every subtotal."""
+    tables = _load_inputs(spark, tables_dir)
+    return climate_trends.network_rollup(ingest_observations(*tables), tables[0])
+
+
+def observation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every version of each station-month over all downloads, and return
+    the table; ``history.observations_as_of`` reads it as of any time."""
+    out = new_output_dir(spark, "observation-history")
+    history.observation_history(*_load_inputs(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def fill_missing_from_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every station's record without gaps, its missing values taken from
+    the nearest station that has them, and return each value so filled."""
+    tables = _load_inputs(spark, tables_dir)
+    months = climate_trends.station_months(ingest_observations(*tables), *MEASURES)
+    out = new_output_dir(spark, "completed-observations")
+    neighbours.complete_records(months, tables[0]).write.parquet(out)
+    return spark.read.parquet(out).select("station", "year", "month", F.inline("fills"))
+
+
+def station_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each station was probably moved or re-equipped."""
+    tables = _load_inputs(spark, tables_dir)
+    return neighbours.station_breaks(climate_trends.mean_temperatures(ingest_observations(*tables)), tables[0])
+
+
 def union_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bag union of earlier typed loads and freshly ingested files."""
     records = _records_obs(spark, tables_dir).withColumn("origin", F.lit("records"))

@@ -9,7 +9,7 @@ from stationwise.plans import jobs
 from stationwise.plans.oracle import oracle_queries
 
 # Averages of averages, whose last digits depend on the order of the rows.
-ROUNDED = {"station_temperature_trends": 7, "network_temperature_anomalies": 7}
+ROUNDED = {"station_temperature_trends": 7, "network_temperature_anomalies": 7, "rain_return_levels": 7, "network_rollup": 9}
 CASES = sorted(n for n in oracle_queries() if hasattr(jobs, n))
 
 
