@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from stationwise.operators import downloads, lines, observations
 from stationwise.operators.extremes import extreme_rows
-from stationwise.plans import climate_trends, history, incremental, neighbours, reports
+from stationwise.operators.station_names import match_station_names as match_names
+from stationwise.plans import climate_trends, history, incremental, neighbours, quality, reports
 from stationwise.plans.ingest import (
     IncompleteLoadError,
     classify_current_files,
@@ -207,6 +208,27 @@ def station_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.station_breaks(climate_trends.mean_temperatures(ingest_observations(*tables)), tables[0])
 
 
+def suspect_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the observations without the values that cannot be right, or
+    hardly, and return those values."""
+    out = new_output_dir(spark, "checked-observations")
+    quality.mark_suspects(ingest_observations(*_load_inputs(spark, tables_dir))).write.parquet(out)
+    return spark.read.parquet(out).select("station", "line_no", "year", "month", F.inline("suspects"))
+
+
+def duplicate_station_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each station, the other one whose record repeats most of its months."""
+    obs = ingest_observations(*_load_inputs(spark, tables_dir))
+    return quality.duplicate_series(materialize(climate_trends.station_months(obs, "max_temp", "min_temp", "rain"), "months"))
+
+
+def match_station_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The expected station that each name in use most likely means."""
+    manifest, fetch_log, records = (read(spark, tables_dir) for read in (read_manifest, read_fetch_log, read_monthly_records))
+    used = manifest.select("station").union(fetch_log.select("station")).union(records.select("station"))
+    return match_names(used, manifest)
+
+
 def union_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bag union of earlier typed loads and freshly ingested files."""
     records = _records_obs(spark, tables_dir).withColumn("origin", F.lit("records"))
