@@ -27,8 +27,7 @@ TREES = 40
 BITS = 32
 BLOCK_VECTORS = 8192
 QUERY_SET = 4096
-# Prefixes are shortened until the trees' matches add up to this share of the
-# block.  Vectors with no structure need a large share for a recall of 0.9.
+# Prefixes are shortened until this share of the block's vectors is found.  Vectors with no structure need a large share for a recall of 0.9.
 CANDIDATE_SHARE = 0.7
 
 
@@ -53,25 +52,24 @@ class PrefixForest:
         """``(positions, scores)`` of each query's best candidates."""
         codes = self._codes(np.column_stack([queries, np.zeros(len(queries))]))
         enough = max(share * len(self.vectors), 2 * count)
-        low = np.zeros((len(codes), len(queries)), np.int64)
-        high = np.full_like(low, len(self.vectors))
+        found = np.zeros((len(queries), len(self.vectors)), bool)
         open_ = np.arange(len(queries))
-        for length in range(BITS, 0, -1):
+        for length in range(BITS, -1, -1):
             rest = np.uint64((1 << (BITS - length)) - 1)
-            a, b = (
+            low, high = (
                 np.array([np.searchsorted(s, c, side) for s, c in zip(self.codes, bounds)])
                 for bounds, side in ((codes[:, open_] & ~rest, "left"), (codes[:, open_] | rest, "right"))
             )
-            done = (b - a).sum(axis=0) >= enough
-            low[:, open_[done]], high[:, open_[done]] = a[:, done], b[:, done]
-            open_ = open_[~done]
+            # Trees find the same vectors, so matches can only add up to enough
+            # where different ones do; until then they need no counting.
+            for i in np.flatnonzero((high - low).sum(axis=0) >= enough):
+                for order, a, b in zip(self.order, low[:, i], high[:, i]):
+                    found[open_[i], order[a:b]] = True
+            open_ = open_[found[open_].sum(axis=1) < min(enough, len(self.vectors))]
             if not len(open_):
                 break
-        for i, query in enumerate(queries):
-            found = np.zeros(len(self.vectors), bool)
-            for order, a, b in zip(self.order, low[:, i], high[:, i]):
-                found[order[a:b]] = True
-            at = np.flatnonzero(found)
+        for query, candidates in zip(queries, found):
+            at = np.flatnonzero(candidates)
             scores = self.vectors[at] @ query
             if len(at) > count:  # ties with the last one stay in
                 best = scores >= np.partition(scores, -count)[-count]
