@@ -11,6 +11,7 @@ score, and neighbouring unknown letters count as one token.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,6 +23,18 @@ WORD_START = "▁"
 UNKNOWN_PENALTY = 10.0
 # Counts of so many words are kept by a task before it starts anew.
 KEPT_WORDS = 1 << 20
+# Python takes these separators for white space, Unicode does not.
+SEPARATORS = re.compile(r"[\x1c-\x1f]")
+WORD = re.compile(r"(?:\S|[\x1c-\x1f])+")
+
+
+def words_of(text: str) -> list[str]:
+    return WORD.findall(text) if SEPARATORS.search(text) else text.split()
+
+
+def marked_parts(word: str) -> list[str]:
+    """``word`` with the word mark in front; marks inside it start new words."""
+    return [WORD_START + part for part in word.removeprefix(WORD_START).split(WORD_START)]
 
 
 def load_pieces(path: str) -> list[tuple[str, float]]:
@@ -75,7 +88,7 @@ def count_tokens(docs: DataFrame, pieces: list[tuple[str, float]], id_col: str =
     """``id, n_tokens`` of each row; a null text has none.
 
     Words are parted by white space, and each starts with the vocabulary's
-    word mark.
+    word mark, which is not added where the text has it already.
     """
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("n_tokens", T.LongType())])
 
@@ -85,12 +98,12 @@ def count_tokens(docs: DataFrame, pieces: list[tuple[str, float]], id_col: str =
             totals = []
             for text in batch.column(1):
                 total = 0
-                for word in (text.as_py() or "").split():
+                for word in words_of(text.as_py() or ""):
                     n = known.get(word)
                     if n is None:
                         if len(known) >= KEPT_WORDS:
                             known.clear()
-                        n = known[word] = counter.count(WORD_START + word)
+                        n = known[word] = sum(map(counter.count, marked_parts(word)))
                     total += n
                 totals.append(total)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(totals, pa.int64())], schema.names)

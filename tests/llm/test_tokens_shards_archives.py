@@ -22,6 +22,8 @@ def test_counts_equal_a_unigram_tokenizer(spark):
     exact = Tokenizer(models.Unigram([("<unk>", 0.0), *pieces], 0, False))
     exact.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Metaspace(prepend_scheme="always")])
     rows = [r for r in documents() if r[0] is not None]
+    # Made up: separators that are no white space, and word marks in the text.
+    rows += [(1000 + i, t) for i, t in enumerate(["w\x1cx 1\x1f2", "▁w1 w▁w ▁▁ ▁ x▁", "\x1c", "w\u0085x\u00a0x\u200b1\u3000"])]
     want = {i: len(exact.encode(t or "").ids) for i, t in rows}
     assert all(r.n_tokens == want[r.id] for r in token_counts.count_tokens(frame(spark, rows), pieces).collect())
 
