@@ -32,8 +32,8 @@ GROUP_PIECES = 8192
 WEIGHTS = (1.0, 0.01, 0.01)
 
 # How byte-level BPE splits a text before it merges bytes.
-# White space up to the end of a text goes first, as one match.
-SPLIT_PATTERN = r"""\s++$|'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space up to the end of a text is one match.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
 
 # A text that stands for one token wherever it occurs.
 END_MARK, END_MARK_ID = "<|endoftext|>", 50256
@@ -79,11 +79,13 @@ def tokenize(docs: DataFrame, ranks: dict[bytes, int], longest: int = SEQUENCE_T
         def encode(text: str) -> np.ndarray:
             """The ids of ``text`` and the end mark."""
             ids = []
-            for part in text.split(END_MARK):
+            for i, part in enumerate(text.split(END_MARK)):
+                if i:
+                    ids.append(END_MARK_ID)
                 for whole in whole_matches(part):
                     ids += encoding.encode_ordinary(whole)
-                ids.append(END_MARK_ID)
-            return np.array([*ids[:-1], END_OF_TEXT], np.int32)
+            ids.append(END_OF_TEXT)
+            return np.array(ids, np.int32)
 
         for batch in batches:
             for first in range(0, len(batch), 512):
