@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stationwise.operators import downloads, lines, observations
 from stationwise.operators.extremes import extreme_rows
 from stationwise.operators.station_names import match_station_names as match_names
-from stationwise.plans import climate_trends, history, incremental, neighbours, quality, reports
+from stationwise.plans import climate_trends, history, neighbours, quality, reports
 from stationwise.plans.ingest import (
     IncompleteLoadError,
     classify_current_files,
@@ -26,7 +26,8 @@ from stationwise.plans.ingest import (
     run_ingest,
     write_parsed_lines,
 )
-from stationwise.schema import MEASURES, OBSERVATION_COLUMNS
+from stationwise.plans.loaded_files import LoadedFiles
+from stationwise.schema import MEASURES, OBSERVATION_COLUMNS, STATUS_OK
 from stationwise.session import bounded_broadcast, materialize, new_output_dir
 from stationwise.sources.tables import (
     read_fetch_log,
@@ -416,33 +417,33 @@ def observation_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------- incremental loads
 
 
-def _median_request_time(fetch_log: DataFrame):
-    """A cutoff inside the data: the approximate median ok request time."""
-    row = (
-        fetch_log.filter(F.col("status") == "ok")
-        .select(F.percentile_approx(F.unix_micros("requested_at"), 0.5).alias("m"))
-        .first()
-    )
-    return None if row.m is None else F.timestamp_micros(F.lit(row.m))
+def median_request_time(fetch_log: DataFrame) -> int | None:
+    """The approximate median request time of ok downloads, in microseconds."""
+    ok = fetch_log.filter(F.col("status") == STATUS_OK)
+    return ok.select(F.percentile_approx(F.unix_micros("requested_at"), 0.5).alias("m")).first().m
 
 
-def refresh_station_observations(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
-    """Build the observations table from downloads before ``cutoff`` (default:
-    the median ok request time), merge every station downloaded again at or
-    after it in one commit, and return the table."""
+def refresh_station_observations(
+    spark: SparkSession, tables_dir: str, cutoff: int | None = None, root: str | None = None
+) -> DataFrame:
+    """Load the downloads before ``cutoff`` (microseconds; default: the median
+    request time), then replace the rows of every station downloaded again, and
+    return the observations.  Given the ``root`` of an earlier run, add what is newer."""
     manifest, fetch_log, source_lines = _load_inputs(spark, tables_dir)
-    cutoff = cutoff if cutoff is not None else _median_request_time(fetch_log)
-    store = incremental.open_load_store(spark, new_output_dir(spark, "refreshed"))
-    incremental.refresh(store, manifest, fetch_log, source_lines, cutoff)
-    return store.read("observations")
+    cutoff = cutoff if cutoff is not None else median_request_time(fetch_log)
+    files = LoadedFiles(spark, root or new_output_dir(spark, "refreshed"), manifest)
+    files.add_newer(fetch_log.filter(F.unix_micros("requested_at") < F.lit(cutoff)), source_lines)
+    files.add_newer(fetch_log, source_lines)
+    return files.observations()
 
 
 def ingest_in_batches(
     spark: SparkSession, tables_dir: str, period: str = "quarter", root: str | None = None
 ) -> DataFrame:
-    """Run the load one committed batch per ``period`` of download time and
-    return the observations table.  Given the ``root`` folder of a load that
-    was stopped, go on after its last commit."""
-    store = incremental.open_load_store(spark, root or new_output_dir(spark, "resumable-load"))
-    incremental.ResumableLoad(store, *_load_inputs(spark, tables_dir), period).run()
-    return store.read("observations")
+    """Run the load one ``period`` of download time after the other and return
+    the observations.  Given the ``root`` folder of a load that was stopped, go
+    on with what it had not loaded."""
+    manifest, fetch_log, source_lines = _load_inputs(spark, tables_dir)
+    files = LoadedFiles(spark, root or new_output_dir(spark, "resumable-load"), manifest)
+    files.add_in_batches(fetch_log, source_lines, period)
+    return files.observations()

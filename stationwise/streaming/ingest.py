@@ -1,204 +1,27 @@
-"""Continuous load and quarantine as station downloads land.
+"""The continuous load: files and their log entries as they land.
 
-Fetch-log rows and stored file lines arrive as two streams, in any order: a
-download's lines may come before or after its fetch-log row, an older
-download may arrive after a newer one, and a download may be delivered twice.
-
-Each micro-batch is handled by ``foreachBatch``:
-
-1. its rows are appended to the *landed* tables (lines are partitioned by a
-   bucket of ``fetch_id`` so later reads of a few downloads prune the rest);
-2. for the expected stations it touches, the current download is worked out
-   from everything landed so far;
-3. stations whose current download changed, or received lines in this batch,
-   are re-parsed from the landed lines and replaced in the load's
-   ``StationStore`` (observations, quarantine, load status) in one commit
-   labelled with the micro-batch id.
-
-A micro-batch replayed after a restart finds its label committed and does
-nothing; rows it landed again are exact copies, which every reader drops.
+Both streams only append, through Spark's file sink, which writes every row
+exactly once whatever happens between two runs.  What a line or a log entry
+means for a station is worked out by ``LoadedFiles`` when the tables are read,
+so nothing depends on the order in which they land.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from stationwise.operators.downloads import expected_current_downloads, lines_of_downloads
-from stationwise.operators.lines import LINE_COLUMNS, classify_lines, extract_data_lines
-from stationwise.plans.incremental import (
-    QUARANTINE_DDL,
-    initialize,
-    open_load_store,
-    replace_with_downloads,
-)
-from stationwise.plans.station_store import DEFAULT_BUCKETS, StationStore, station_bucket
-from stationwise.schema import FETCH_LOG, SOURCE_LINES
-from stationwise.session import scratch_scope
-from stationwise.streaming.append_log import AppendLog
-from stationwise.streaming.sources import run_to_end
-from stationwise.streaming.upsert import batch_label, stage_batch
-
-_LINE_FIELDS = [f.name for f in SOURCE_LINES.fields]
-_FETCH_FIELDS = [f.name for f in FETCH_LOG.fields]
-
-
-def tag_streams(lines: DataFrame | None, fetch_log: DataFrame | None) -> DataFrame:
-    """One stream of both inputs: ``kind`` is 'line' or 'fetch', and each row
-    carries the columns of its own table (the others NULL)."""
-    columns = {f.name: f.dataType for f in SOURCE_LINES.fields}
-    columns.update({f.name: f.dataType for f in FETCH_LOG.fields})
-
-    def widen(df: DataFrame, kind: str) -> DataFrame:
-        return df.select(
-            F.lit(kind).alias("kind"),
-            *[
-                (F.col(c) if c in df.columns else F.lit(None).cast(t)).alias(c)
-                for c, t in columns.items()
-            ],
-        )
-
-    parts = []
-    if lines is not None:
-        parts.append(widen(lines, "line"))
-    if fetch_log is not None:
-        parts.append(widen(fetch_log, "fetch"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-class LandedTables:
-    """Append-only copies of every streamed row, readable as batch tables."""
-
-    def __init__(self, spark: SparkSession, root: str, n_buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.n_buckets = n_buckets
-
-    def append(self, batch: DataFrame) -> None:
-        lines = batch.filter(F.col("kind") == "line").select(*_LINE_FIELDS)
-        fetches = batch.filter(F.col("kind") == "fetch").select(*_FETCH_FIELDS)
-        (
-            lines.withColumn("bucket", station_bucket(self.n_buckets, "fetch_id"))
-            .write.mode("append")
-            .partitionBy("bucket")
-            .parquet(f"{self.root}/lines")
-        )
-        fetches.write.mode("append").parquet(f"{self.root}/fetch_log")
-
-    def lines(self, fetch_ids: DataFrame) -> DataFrame:
-        """Landed lines of the given downloads, reading only their buckets."""
-        buckets = [
-            r.b
-            for r in fetch_ids.select(station_bucket(self.n_buckets, "fetch_id").alias("b"))
-            .distinct()
-            .collect()
-        ]
-        if not buckets:
-            return self.spark.createDataFrame([], SOURCE_LINES)
-        schema = T.StructType([*SOURCE_LINES.fields, T.StructField("bucket", T.IntegerType())])
-        landed = self.spark.read.schema(schema).parquet(f"{self.root}/lines")
-        return landed.filter(F.col("bucket").isin(buckets)).select(*_LINE_FIELDS)
-
-    def fetch_log(self) -> DataFrame:
-        return self.spark.read.schema(FETCH_LOG).parquet(f"{self.root}/fetch_log")
-
-
-class IngestStream:
-    """Keeps the load's observations, quarantine and load status current."""
-
-    def __init__(self, spark: SparkSession, root: str, manifest: DataFrame):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.manifest = manifest
-        self.store: StationStore = open_load_store(spark, f"{self.root}/table")
-        self.landed = LandedTables(spark, f"{self.root}/landed")
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        if label in self.store.labels():
-            return
-        with scratch_scope(self.spark):
-            self._apply(stage_batch(batch, self.root, label), label)
-
-    def _apply(self, batch: DataFrame, label: str) -> None:
-        self.landed.append(batch)
-        initialize(self.store, self.manifest)
-        touched = batch.select("station").distinct()
-        current = expected_current_downloads(self.manifest, self.landed.fetch_log()).join(
-            touched, "station", "left_semi"
-        )
-        held = self.store.read("load_status").select(
-            "station", F.col("fetch_id").alias("held_id")
-        )
-        new_lines = (
-            batch.filter(F.col("kind") == "line")
-            .select("fetch_id")
-            .distinct()
-            .withColumn("has_new_lines", F.lit(True))
-        )
-        changed = (
-            current.join(held, "station", "left")
-            .join(new_lines, "fetch_id", "left")
-            .filter(
-                F.col("held_id").isNull()
-                | (F.col("fetch_id") != F.col("held_id"))
-                | F.col("has_new_lines").isNotNull()
-            )
-            .select("station", "fetch_id", "requested_at")
-        )
-        lines = self.landed.lines(changed.select("fetch_id"))
-        if replace_with_downloads(self.store, changed, lines, label) is None:
-            self.store.mark_done(label)
-
-    def run(self, lines: DataFrame, fetch_log: DataFrame) -> None:
-        """Process everything landed on the two streams, then stop."""
-        writer = tag_streams(lines, fetch_log).writeStream.foreachBatch(self.handle)
-        run_to_end(writer, f"{self.root}/checkpoint")
-
-
-class QuarantineStream:
-    """Append-only quarantine of the rejected data lines of every download.
+from pyspark.sql import DataFrame
 
-    A file's first units line can only move earlier as more of its lines
-    land, so its set of data lines only grows, and whether a data line is
-    rejected depends on its text alone: the rejected lines of a download only
-    ever grow.  Each micro-batch therefore appends exactly the rejected lines
-    of the downloads it touched that were not emitted before, and the sink is
-    never rewritten.
-    """
+from stationwise.plans.loaded_files import LoadedFiles, download_rows, parsed_lines
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log = AppendLog(spark, f"{self.root}/quarantine", QUARANTINE_DDL)
-        self.landed = LandedTables(spark, f"{self.root}/landed")
+from .sources import run_to_end
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        if label in self.log.labels():
-            return
-        with scratch_scope(self.spark):
-            self._apply(stage_batch(batch, self.root, label), label)
 
-    def _apply(self, batch: DataFrame, label: str) -> None:
-        self.landed.append(batch)
-        touched = batch.select("fetch_id").distinct()
-        lines = lines_of_downloads(self.landed.lines(touched), touched)
-        rejects = (
-            classify_lines(extract_data_lines(lines))
-            .filter(F.col("reason").isNotNull())
-            .select(*LINE_COLUMNS, "reason")
-        )
-        emitted = self.log.read().select("fetch_id", "line_no")
-        self.log.append(rejects.join(emitted, ["fetch_id", "line_no"], "left_anti"), label)
+def load_lines(files: LoadedFiles, source_lines: DataFrame, checkpoint: str) -> None:
+    """Parse the lines that have landed since the last run."""
+    writer = parsed_lines(source_lines).writeStream.format("parquet").partitionBy("outcome")
+    run_to_end(writer.option("path", files.lines_path), checkpoint)
 
-    def run(self, lines: DataFrame) -> None:
-        writer = tag_streams(lines, None).writeStream.foreachBatch(self.handle)
-        run_to_end(writer, f"{self.root}/checkpoint")
 
-    def quarantine(self) -> DataFrame:
-        return self.log.read()
+def load_downloads(files: LoadedFiles, fetch_log: DataFrame, checkpoint: str) -> None:
+    """Note the downloads that have landed since the last run."""
+    writer = download_rows(fetch_log).writeStream.format("parquet")
+    run_to_end(writer.option("path", files.downloads_path), checkpoint)

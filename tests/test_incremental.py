@@ -1,15 +1,14 @@
 """Laws of the incremental load: a refresh equals the full load for any
-cutoff, re-applying it changes nothing, and a load stopped before a commit
+cutoff, re-applying it changes nothing, and a load stopped in a batch
 and restarted ends exactly as one uninterrupted run."""
 
-import datetime as dt
-
 import pytest
+from pyspark.sql import functions as F
 
 from data_location import data_root
-from stationwise.plans import incremental
 from stationwise.plans.ingest import classify_current_files, ingest_observations, load_status
 from stationwise.operators.lines import rejected
+from stationwise.plans.loaded_files import LoadedFiles
 from stationwise.sources.tables import read_fetch_log, read_manifest, read_source_lines
 
 
@@ -25,47 +24,41 @@ def bag(df):
 
 @pytest.mark.parametrize("cutoff", ["2024-03-01 00:00:00", "2024-10-15 12:00:00"])
 def test_refresh_equals_full_load_and_is_idempotent(spark, scratch, tables, cutoff):
-    store = incremental.open_load_store(spark, f"{scratch}/store", n_buckets=8)
-    incremental.refresh(store, *tables, dt.datetime.fromisoformat(cutoff))
-    expected = bag(ingest_observations(*tables))
-    assert bag(store.read("observations")) == expected
-    versions = len(store.committed())
-    incremental.refresh(store, *tables, dt.datetime.fromisoformat(cutoff))
-    assert len(store.committed()) == versions
-    assert bag(store.read("observations")) == expected
-
-
-@pytest.mark.parametrize("commits", [1, 2])
-def test_refresh_after_a_stop_equals_full_load(spark, scratch, tables, commits):
-    """The first run ended right after its first or second commit."""
     manifest, fetch_log, source_lines = tables
-    cutoff = dt.datetime.fromisoformat("2024-10-15 12:00:00")
-    store = incremental.open_load_store(spark, f"{scratch}/stopped", n_buckets=8)
-    incremental.initialize(store, manifest)
-    if commits == 2:
-        before = fetch_log.where(fetch_log.requested_at < cutoff)
-        incremental.merge_downloads(store, manifest, before, source_lines, incremental.BASE_LABEL)
-    incremental.refresh(store, *tables, cutoff)
-    assert bag(store.read("observations")) == bag(ingest_observations(*tables))
+    files = LoadedFiles(spark, f"{scratch}/loaded", manifest)
+    before = fetch_log.where(F.col("requested_at") < F.lit(cutoff).cast("timestamp"))
+    assert files.add_newer(before, source_lines) == (ingest_observations(manifest, before, source_lines).count() > 0)
+    assert bag(files.observations()) == bag(ingest_observations(manifest, before, source_lines))
+    assert files.add_newer(fetch_log, source_lines)
+    assert bag(files.observations()) == bag(ingest_observations(*tables))
+    n_lines = spark.read.parquet(files.lines_path).count()
+    assert not files.add_newer(fetch_log, source_lines)
+    assert not files.add_newer(before, source_lines)  # older downloads that come late
+    assert spark.read.parquet(files.lines_path).count() == n_lines
+    assert bag(files.observations()) == bag(ingest_observations(*tables))
 
 
-def test_resume_after_stop_equals_one_run(spark, scratch, tables):
+@pytest.mark.parametrize("batches", [0, 1])
+def test_resume_after_stop_equals_one_run(spark, scratch, tables, batches):
+    """The load stops after some batches, with the next one's lines written."""
     manifest, fetch_log, source_lines = tables
-    root = f"{scratch}/resumable"
-    first = incremental.ResumableLoad(
-        incremental.open_load_store(spark, root, 8), manifest, fetch_log, source_lines, "quarter")
-    with pytest.raises(incremental.LoadInterrupted):
-        first.run(stop_before_commit=1)
-    again = incremental.ResumableLoad(
-        incremental.open_load_store(spark, root, 8), manifest, fetch_log, source_lines, "quarter")
-    with pytest.raises(incremental.LoadInterrupted):
-        again.run(stop_before_commit=1)
-    last = incremental.ResumableLoad(
-        incremental.open_load_store(spark, root, 8), manifest, fetch_log, source_lines, "quarter")
-    last.run()
-    assert not last.pending()
+    files = LoadedFiles(spark, f"{scratch}/resumable", manifest)
+    assert files.add_in_batches(fetch_log, source_lines, "month", most=batches) == batches
+    seen = bag(files.observations())
+    files.append_lines(files.next_batch(fetch_log, "month"), source_lines)
+    assert bag(files.observations()) == seen
+    again = LoadedFiles(spark, f"{scratch}/resumable", manifest)
+    assert again.add_in_batches(fetch_log, source_lines, "month") > 0
+    assert again.next_batch(fetch_log, "month") is None
     current, classified = classify_current_files(manifest, fetch_log, source_lines)
-    assert bag(last.store.read("observations")) == bag(ingest_observations(*tables))
-    assert bag(last.store.read("quarantine")) == bag(rejected(classified))
-    status = last.store.read("load_status").drop("requested_at")
-    assert bag(status) == bag(load_status(manifest, current, classified))
+    assert bag(again.observations()) == bag(ingest_observations(*tables))
+    assert bag(again.quarantine()) == bag(rejected(classified))
+    assert bag(again.load_status()) == bag(load_status(manifest, current, classified))
+
+
+def test_nothing_to_load(spark, scratch, tables):
+    manifest, fetch_log, source_lines = (t.limit(0) for t in tables)
+    files = LoadedFiles(spark, f"{scratch}/empty", manifest)
+    assert not files.add_newer(fetch_log, source_lines)
+    assert files.add_in_batches(fetch_log, source_lines) == 0
+    assert files.observations().collect() == files.load_status().collect() == []

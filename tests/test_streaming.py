@@ -1,18 +1,20 @@
 """Streaming load on hand-built downloads arriving out of order, split across
 micro-batches and delivered twice: the final tables equal the batch load."""
 
+import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from stationwise.operators.extremes import extreme_rows
 from stationwise.plans.ingest import ingest_observations
-from stationwise.plans.station_store import StationStore
+from stationwise.plans.loaded_files import LoadedFiles
 from stationwise.schema import FETCH_LOG, MONTHLY_RECORDS, SOURCE_LINES, STATION_MANIFEST
 from stationwise.streaming import running
-from stationwise.streaming.ingest import IngestStream
+from stationwise.streaming.changes import append_changes, current_rows
+from stationwise.streaming.ingest import load_downloads, load_lines
 from stationwise.streaming.sources import read_landing, run_to_end
-from stationwise.streaming.upsert import keyed_upsert
 
 MARKER = "   degC degC days mm hours"
 
@@ -51,11 +53,11 @@ def test_ingest_stream_handles_late_split_and_repeated_downloads(spark, scratch)
     # Newest alpha download lands first, in two halves; the older one later.
     _land(spark, [r for r in lines if r[0] == 2 and r[3] % 2 == 0], SOURCE_LINES, f"{land}/lines", "a1")
     _land(spark, [f for f in fetch_df.collect() if f.fetch_id in (2, 5)], FETCH_LOG, f"{land}/fetch", "a1")
-    job = IngestStream(spark, f"{scratch}/job", manifest)
+    files = LoadedFiles(spark, f"{scratch}/job", manifest)
 
     def run():
-        job.run(read_landing(spark, f"{land}/lines/*/*.parquet", "source_lines", 1),
-                read_landing(spark, f"{land}/fetch/*/*.parquet", "fetch_log", 1))
+        load_lines(files, read_landing(spark, f"{land}/lines/*/*.parquet", "source_lines", 1), f"{scratch}/ck-lines")
+        load_downloads(files, read_landing(spark, f"{land}/fetch/*/*.parquet", "fetch_log", 1), f"{scratch}/ck-log")
 
     run()
     _land(spark, [r for r in lines if r[0] == 2 and r[3] % 2 == 1], SOURCE_LINES, f"{land}/lines", "b1")
@@ -63,9 +65,9 @@ def test_ingest_stream_handles_late_split_and_repeated_downloads(spark, scratch)
     _land(spark, [r for r in lines if r[0] == 4], SOURCE_LINES, f"{land}/lines", "b3")
     _land(spark, [f for f in fetch_df.collect() if f.fetch_id in (1, 3, 4)], FETCH_LOG, f"{land}/fetch", "b1")
     run()
-    got = sorted(map(repr, job.store.read("observations").collect()))
+    got = sorted(map(repr, files.observations().collect()))
     assert got == expected
-    status = {r.station: (r.loaded, r.fetch_id) for r in job.store.read("load_status").collect()}
+    status = {r.station: (r.loaded, r.fetch_id) for r in files.load_status().collect()}
     assert status == {"alpha": (True, 2), "beta": (True, 4), "gamma": (False, None)}
 
 
@@ -82,27 +84,25 @@ def test_running_rain_max_and_counts_equal_batch(spark, scratch):
     stream = lambda: read_landing(spark, f"{land}/*/*.parquet", "monthly_records", 1)
 
     # A restart in the middle: the second run goes on from the kept rows.
-    best = StationStore(spark, f"{scratch}/rain-max", {"r": running.RAIN_MAX_SCHEMA}, 8)
-    keep = lambda: run_to_end(stream().writeStream.foreachBatch(running.keep_rain_max(best, "r")), f"{scratch}/ck1")
+    best = f"{scratch}/rain-max"
+    keep = lambda: run_to_end(stream().writeStream.foreachBatch(running.append_wettest(best)), f"{scratch}/ck1")
     keep()
     late = [("s3", 2020, 1, 1.0, 0.0, 0, 2.0, None, 9, None), ("s0", 2020, 1, 1.0, 0.0, 0, 10.0, None, 9, None)]
     _land(spark, late, MONTHLY_RECORDS, land, "late")
     keep()
     records = records.unionByName(spark.createDataFrame(late, MONTHLY_RECORDS))
-    got = best.read("r")
+    got = running.wettest_months(spark, best)
     want = extreme_rows(records.select("station", "year", "month", "rain"), "rain", "max", ["station"])
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
 
-    store = StationStore(spark, f"{scratch}/counts", {"r": "station string, measures bigint"}, 8)
     run_to_end(running.record_counts(stream()).writeStream.outputMode("update")
-               .foreachBatch(keyed_upsert(store, "r")), f"{scratch}/ck2")
-    counts = {r.station: r.measures for r in store.read("r").collect()}
+               .foreachBatch(append_changes(f"{scratch}/counts")), f"{scratch}/ck2")
+    counts = {r.station: r.measures for r in current_rows(spark, f"{scratch}/counts", ["station"]).collect()}
     assert counts == {"s0": 76, "s1": 75, "s2": 75, "s3": 76}
 
 
 def test_quarantine_stream_appends_each_rejected_line_once(spark, scratch):
     from stationwise.operators.lines import rejected_lines
-    from stationwise.streaming.ingest import QuarantineStream
 
     # A made-up file whose real units line lands after a later one.
     body = ["Made-up station", "notes", MARKER, "1990 1 1.0 0.5 0 1.0", "1990 2 1.0 0.5 0 bad",
@@ -110,15 +110,46 @@ def test_quarantine_stream_appends_each_rejected_line_once(spark, scratch):
     rows = [(7, "alpha", None, i + 1, l) for i, l in enumerate(body)]
     land = f"{scratch}/landing"
     _land(spark, [r for r in rows if r[3] >= 8], SOURCE_LINES, land, "a1")
-    job = QuarantineStream(spark, f"{scratch}/job")
-    run = lambda: job.run(read_landing(spark, f"{land}/*/*.parquet", "source_lines", 1))
+    files = LoadedFiles(spark, f"{scratch}/job", spark.createDataFrame([], STATION_MANIFEST))
+    run = lambda: load_lines(files, read_landing(spark, f"{land}/*/*.parquet", "source_lines", 1), f"{scratch}/checkpoint")
     run()
-    first = {(r.line_no, r.reason) for r in job.quarantine().collect()}
+    first = {(r.line_no, r.reason) for r in files.all_rejected().collect()}
     assert first == {(10, "bad_number")}
     _land(spark, [r for r in rows if r[3] < 8], SOURCE_LINES, land, "b1")
     _land(spark, rows, SOURCE_LINES, land, "b2")
     run()
-    got = [(r.line_no, r.reason) for r in job.quarantine().collect()]
+    got = [(r.line_no, r.reason) for r in files.all_rejected().collect()]
     want = [(r.line_no, r.reason) for r in rejected_lines(spark.createDataFrame(rows, SOURCE_LINES)).collect()]
     assert sorted(got) == sorted(want)
     assert len(got) == len(set(got))
+
+
+def test_outages_whatever_order_attempts_land_in(spark, scratch):
+    rng = random.Random(3)
+    start = dt.datetime(2024, 1, 1)
+    rows, expected = [], []
+    for station, n, share in (("a", 60, 0.5), ("b", 40, 0.9), ("c", 30, 1.0), ("d", 5, 0.0)):
+        # Attempts up to three weeks apart, some at the same moment.
+        at, run = start, []
+        for i in range(n):
+            at += dt.timedelta(hours=rng.choice([0, 5, 500]))
+            ok = rng.random() >= share
+            rows.append((len(rows), station, at, None, "ok" if ok else rng.choice(["timeout", "OK", None]), None, None))
+            if not ok:
+                run.append(rows[-1])
+            if run and (ok or i == n - 1):
+                expected.append((station, run[0][0], run[0][2], run[-1][2], len(run), at if ok else None))
+                run = []
+    land, table = f"{scratch}/landing", f"{scratch}/pieces"
+
+    def run_stream():
+        pieces = running.outage_pieces(read_landing(spark, f"{land}/*/*.parquet", "fetch_log", 1))
+        run_to_end(pieces.writeStream.outputMode("update").foreachBatch(append_changes(table)), f"{scratch}/checkpoint")
+        return running.outages(current_rows(spark, table, ["station", "month"])).collect()
+
+    mixed = rng.sample(rows, len(rows))
+    _land(spark, mixed[:50], FETCH_LOG, land, "a1")
+    assert 0 < len(run_stream())
+    _land(spark, mixed[40:90], FETCH_LOG, land, "b1")
+    _land(spark, mixed[90:], FETCH_LOG, land, "b2")
+    assert sorted(map(tuple, run_stream()), key=lambda r: r[:2]) == sorted(expected, key=lambda r: r[:2])
