@@ -91,18 +91,26 @@ def load_status(manifest: DataFrame, current: DataFrame, classified: DataFrame)
     )
 
 
+def name_missing(missing: DataFrame) -> tuple[int, str | None, str]:
+    """Name every station of ``missing`` in the log, read one partition at a
+    time.  Returns how many there are, the last one, and where the list is."""
+    listed = materialize(missing.select("station"), "missing-stations")
+    total, last = 0, None
+    for total, row in enumerate(listed.toLocalIterator(), start=1):
+        last = row.station
+        log.error("expected station never downloaded: %s", last)
+    return total, last, listed.inputFiles()[0].rsplit("/", 1)[0] if total else ""
+
+
 def require_complete(missing: DataFrame) -> None:
     """Raise ``IncompleteLoadError`` if ``missing`` has any station.
 
-    Every station is named in the log first, read one partition at a time, and
-    the error tells where the whole list is.
+    Every station is named in the log first, and the error tells where the
+    whole list is.
     """
-    listed = materialize(missing.select("station"), "missing-stations")
-    total = 0
-    for total, row in enumerate(listed.toLocalIterator(), start=1):
-        log.error("expected station never downloaded: %s", row.station)
+    total, last, listed_in = name_missing(missing)
     if total:
-        raise IncompleteLoadError(total, row.station, listed.inputFiles()[0].rsplit("/", 1)[0])
+        raise IncompleteLoadError(total, last, listed_in)
 
 
 @dataclass
@@ -183,6 +191,7 @@ __all__ = [
     "classify_current_files",
     "ingest_observations",
     "load_status",
+    "name_missing",
     "rejected",
     "require_complete",
     "run_ingest",

@@ -17,11 +17,13 @@ from stationwise.operators import downloads, lines, observations
 from stationwise.operators.extremes import extreme_rows
 from stationwise.operators.station_names import match_station_names as match_names
 from stationwise.plans import climate_trends, history, neighbours, quality, reports
+from stationwise.plans.climate_report import climate_reports, report_table
 from stationwise.plans.ingest import (
     IncompleteLoadError,
     classify_current_files,
     ingest_observations,
     load_status,
+    name_missing,
     require_complete,
     run_ingest,
     write_parsed_lines,
@@ -162,7 +164,7 @@ def ingested_rain_max_by_station(spark: SparkSession, tables_dir: str) -> DataFr
 
 def _trend(fn):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(ingest_station_files(spark, tables_dir))
+        return fn(ingest_observations(*_load_inputs(spark, tables_dir)))
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
@@ -255,10 +257,10 @@ def climate_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows = [(name, "skipped", None, str(stop)) for name in reports.CLIMATE_REPORTS]
     else:
         rows = []
-        obs = load.observations().select(*OBSERVATION_COLUMNS)
-        for name, report in reports.CLIMATE_REPORTS.items():
+        found = materialize(climate_reports(load.observations()), "reports")
+        for name in reports.CLIMATE_REPORTS:
             path = f"{out_dir}/reports/{name}"
-            report(obs).write.parquet(path)
+            report_table(found, name).write.parquet(path)
             rows.append((name, "written", spark.read.parquet(path).count(), path))
     run_log = spark.createDataFrame(
         rows, "report string, status string, n_rows bigint, detail string"
@@ -273,6 +275,14 @@ def climate_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def climate_report_loaded_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The thirteen climate reports over every station that loaded.  The
+    others are named in the log and don't stop the run."""
+    load = run_ingest(spark, *_load_inputs(spark, tables_dir), new_output_dir(spark, "climate-report"))
+    name_missing(load.missing_stations())
+    return climate_reports(load.observations())
+
+
 # ------------------------------------------------------- earlier typed loads
 
 
@@ -322,7 +332,7 @@ def monthly_records_vs_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select(*OBSERVATION_COLUMNS)
     last_line = F.max(F.struct("line_no", *measures)).alias("w")
     files = (
-        observations.calendar_months(ingest_station_files(spark, tables_dir))
+        observations.calendar_months(ingest_observations(*_load_inputs(spark, tables_dir)))
         .groupBy(*key)
         .agg(last_line)
         .select(*key, *[F.col(f"w.{m}").alias(m) for m in measures])

@@ -43,13 +43,13 @@ def test_resume_after_stop_equals_one_run(spark, scratch, tables, batches):
     """The load stops after some batches, with the next one's lines written."""
     manifest, fetch_log, source_lines = tables
     files = LoadedFiles(spark, f"{scratch}/resumable", manifest)
-    assert files.add_in_batches(fetch_log, source_lines, "month", most=batches) == batches
+    assert files.add_in_batches(fetch_log, source_lines, "quarter", most=batches) == batches
     seen = bag(files.observations())
-    files.append_lines(files.next_batch(fetch_log, "month"), source_lines)
+    files.append_lines(files.next_batch(fetch_log, "quarter"), source_lines)
     assert bag(files.observations()) == seen
     again = LoadedFiles(spark, f"{scratch}/resumable", manifest)
-    assert again.add_in_batches(fetch_log, source_lines, "month") > 0
-    assert again.next_batch(fetch_log, "month") is None
+    assert again.add_in_batches(fetch_log, source_lines, "quarter") > 0
+    assert again.next_batch(fetch_log, "quarter") is None
     current, classified = classify_current_files(manifest, fetch_log, source_lines)
     assert bag(again.observations()) == bag(ingest_observations(*tables))
     assert bag(again.quarantine()) == bag(rejected(classified))
