@@ -4,7 +4,8 @@ Winnowing: of every few neighbouring runs of words, a text keeps only the one
 with the smallest hash.  Two texts that share a span as long as a window of a
 benchmark item keep the same run from it, so joining what documents and items
 keep finds every document that can hold a window.  Hits are then extended: in
-those documents every window of the items is looked for, word by word.
+those documents every window of the items is looked for, word by word.  Items
+shorter than a window are looked for in all documents.
 
 All of it is DataFrame functions on arrays of words.
 """
@@ -84,31 +85,40 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     tests = items.select(items[item_id_col].cast("string").alias("item_id"), word_hashes(items[item_text_col]).alias("words"))
     tests = materialize(tests.withColumn("length", F.least(F.size("words"), F.lit(window))).where("length > 0"), "items")
     lengths = [r["length"] for r in tests.select("length").distinct().collect()]  # at most as many as a window has words
-    span = min(lengths, default=window)
 
     rows = keyed(docs, id_col, text_col)
-    texts = winnow(rows.select("row_key", "id", word_hashes(F.col("text")).alias("words")), span)
+    texts = winnow(rows.select("row_key", "id", word_hashes(F.col("text")).alias("words")), window)
     texts = materialize(texts.select("row_key", "id", F.size("words").alias("n_words"), "prints"), "prints")
     # Arrays are written before they are exploded: Spark checks that they are
     # not empty, and would work them out anew for that.
-    wanted = materialize(winnow(tests, span).select("prints"), "item-prints")
+    wanted = materialize(winnow(tests.where(F.col("length") == window), window).select("prints"), "item-prints")
     wanted = bounded_broadcast(wanted.select(F.explode("prints").alias("print")).distinct())
     suspects = texts.select("row_key", F.explode("prints").alias("print")).join(wanted, "print", "left_semi").select("row_key").distinct()
-    suspects = rows.join(materialize(suspects, "suspects"), "row_key", "left_semi").select("row_key", word_hashes(F.col("text")).alias("words"))
+    suspects = rows.join(materialize(suspects, "suspects"), "row_key", "left_semi")
 
-    hits = None
+    found, windows = None, None
     for length in lengths:
-        windows = materialize(run_hashes(tests.where(F.col("length") == length), length, "windows").select("item_id", "windows"), "item-windows")
-        windows = windows.select("item_id", F.explode("windows").alias("window")).distinct()
-        places = materialize(run_hashes(suspects, length, "windows").select("row_key", "windows"), "windows")
-        places = places.select("row_key", F.posexplode("windows").alias("start", "window"))
-        found = places.join(bounded_broadcast(windows), "window").select("row_key", "item_id", F.struct("start", F.lit(length).alias("length")).alias("place"))
-        hits = found if hits is None else hits.unionByName(found)
-    if hits is None:
-        hits = texts.select("row_key", F.lit("").alias("item_id"), F.struct(F.lit(0).alias("start"), F.lit(1).alias("length")).alias("place")).limit(0)
+        of_items = materialize(run_hashes(tests.where(F.col("length") == length), length, "windows").select("item_id", "windows"), "item-windows")
+        of_items = of_items.select("item_id", F.lit(length).alias("length"), F.explode("windows").alias("window")).distinct()
+        # Few texts share a long passage, so fingerprints pick them.  Short items
+        # have too few words for that and are looked up in every text; an outer
+        # explode makes no check, hence nothing is written for them.
+        searched = suspects if length == window else rows
+        places = run_hashes(searched.select("row_key", word_hashes(F.col("text")).alias("words")), length, "windows")
+        places = places.select("row_key", F.posexplode_outer("windows").alias("start", "window"))
+        hits = places.join(bounded_broadcast(of_items.select("window", "length").distinct()), "window")
+        found = hits if found is None else found.unionByName(hits)
+        windows = of_items if windows is None else windows.unionByName(of_items)
+    if found is None:
+        found = texts.select("row_key", F.lit(0).alias("start"), F.lit(1).alias("length"), F.lit(0).cast("long").alias("window")).limit(0)
+        windows = found.select(F.lit("").alias("item_id"), "length", "window")
+    found = materialize(found.select("row_key", "start", "length", "window"), "places")
     covered = F.flatten(F.transform("places", lambda p: F.sequence(p["start"], p["start"] + p["length"] - 1)))
-    hits = hits.groupBy("row_key").agg(F.collect_set("place").alias("places"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    hits = hits.select("row_key", "item_ids", F.size(F.array_distinct(covered)).alias("n_hit"))
+    hits = found.groupBy("row_key").agg(F.collect_set(F.struct("start", "length")).alias("places"))
+    # Items come in once for each window that a document has, not for each place.
+    named = found.select("row_key", "length", "window").distinct().join(windows, ["length", "window"])
+    named = named.groupBy("row_key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    hits = hits.select("row_key", F.size(F.array_distinct(covered)).alias("n_hit")).join(named, "row_key")
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return texts.join(hits, "row_key", "left").select(
         "row_key",

@@ -111,6 +111,20 @@ def test_benchmark_passages_are_found(spark):
     assert all((r.n_words, r.n_hit, tuple(r.item_ids), r.contaminated) in texts[r.id] for r in got)
 
 
+def test_short_items_change_nothing_else(spark):
+    passage = " ".join(f"w{i}" for i in range(20))
+    docs = frame(spark, [(1, f"before {passage} after"), (2, "the word is here, the word"), (3, "nothing of it"), (4, None)])
+
+    def hits(items):
+        found = decontamination.contamination(docs, spark.createDataFrame(items, "item_id string, text string")).collect()
+        return {r.id: (r.n_hit, list(r.item_ids)) for r in found}
+
+    long = [("a", passage), ("b", passage)]
+    assert hits(long) == {1: (20, ["a", "b"]), 2: (0, []), 3: (0, []), 4: (0, [])}
+    assert hits([*long, ("c", "Word")]) == {1: (20, ["a", "b"]), 2: (2, ["c"]), 3: (0, []), 4: (0, [])}
+    assert hits([("c", "word"), ("d", "the word")]) == {1: (0, []), 2: (4, ["c", "d"]), 3: (0, []), 4: (0, [])}
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert near_duplicates.near_duplicates(none).isEmpty()
