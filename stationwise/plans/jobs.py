@@ -390,6 +390,8 @@ station_extremes_summary = _report(reports.station_extremes_summary)
 overall_extremes_summary = _report(reports.overall_extremes_summary)
 approx_rain_quantiles_by_station = _report(reports.rain_quantiles_by_station)
 approx_stations_by_year = _report(reports.stations_by_year)
+
+
 def _merged_report(fn):
     """A report that adds up or averages months: overlapping loads are merged
     first, so that a month loaded twice counts once."""
