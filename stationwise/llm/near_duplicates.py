@@ -3,10 +3,17 @@
 Chosen-path join: a document's set of shingles is summed up by minwise tokens,
 one for each of a fixed number of hash functions.  A tree branches documents
 by the value of a chosen token, so that similar sets tend to take the same
-branch.  Nodes with few documents are compared exhaustively; larger ones
-branch again by further tokens that the path chooses.  Independent trees bring
-the recall to its target: a pair at similarity 0.8 is missed by all of eight
-first branchings with probability 0.2 ** 8.
+branch.  Nodes that take few comparisons are compared exhaustively; larger ones
+branch again, by further tokens that the path chooses, until all are small.
+Independent trees bring the recall to its target: a pair at similarity 0.8 is
+missed by all of eight first branchings with probability 0.2 ** 8.
+
+A large node sends out eight paths, and at each later branching one in four
+splits in two.  Of a pair at similarity 0.8 as many paths then stay together
+as part, while less similar documents thin out.  Among pages of one template
+at similarity 0.7, 10,000 need about twelve branchings and a million about 36;
+there are 8 and 18 times as many rows in the end, and a pair at exactly 0.8 is
+missed with a probability of 0.00002 and 0.004.
 
 A mass of n copies has about n^2 links, but n - 1 of them join it.  So each
 node is first linked to one of its members, and from then on only documents of
@@ -33,8 +40,12 @@ from .components import connected_components
 from .rows import keyed
 
 TREES = 8
-LEVELS = 4
-BRANCHES = 2
+PATHS = 8
+# Branchings between two looks at the nodes, and looks at most: together they
+# use up most tokens, and what they leave in one node is compared.
+STEPS = 3
+LEVELS = 12
+# Small nodes take no more comparisons than so many documents with each other.
 SMALL_NODE = 1000
 BLOCK = 500
 # Nodes of so few documents are compared pair by pair in a join.
@@ -89,11 +100,16 @@ def summarize(rows: DataFrame, length: int) -> DataFrame:
     return rows.mapInArrow(summaries, schema)
 
 
-def branch(nodes: DataFrame, level: int) -> DataFrame:
-    """Children of ``nodes``: the path chooses tokens, their values branch."""
-    chosen = F.array(*[F.pmod(F.xxhash64("node", F.lit(level * BRANCHES + i)), F.lit(TOKENS)).cast("int") for i in range(BRANCHES)])
-    child = F.explode(F.transform(F.array_distinct(chosen), lambda i: F.xxhash64("node", i, F.get("tokens", i))))
-    return nodes.select("class_id", "component", "n_shingles", "tokens", child.alias("node"))
+def branch(nodes: DataFrame, paths: int) -> DataFrame:
+    """Children of ``nodes``: the path chooses among the ``free`` tokens, those
+    that it has not met, and their values branch."""
+    chosen = [F.get("free", F.pmod(F.xxhash64("node", F.lit(i)), F.size("free")).cast("int")) for i in range(max(paths, 2))]
+    if paths == 1:
+        splits = F.pmod(F.xxhash64("node", F.lit(PATHS)), F.lit(4)) == 0
+        chosen[1] = F.when(splits, chosen[1]).otherwise(chosen[0])
+    child = F.transform(F.array_distinct(F.array(*chosen)), lambda i: F.struct(i.alias("by"), F.xxhash64("node", i, F.get("tokens", i)).alias("node")))
+    children = nodes.select("class_id", "component", "n_shingles", "tokens", "free", F.explode(child).alias("child"))
+    return children.select("class_id", "component", "n_shingles", "tokens", F.array_remove("free", F.col("child.by")).alias("free"), "child.node")
 
 
 def close(a: str, b: str, least: float) -> Column:
@@ -221,18 +237,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     nodes = nodes.drop("hub").join(components.withColumnRenamed("id", "class_id"), "class_id", "left")
     nodes = nodes.withColumn("component", F.coalesce("component", "class_id"))
     pairs, blocks = [], []
-    for level in range(LEVELS):
+    for level in range(LEVELS + 1):
         parts = nodes.groupBy("node", "component").agg(F.count("*").alias("n"))
-        sizes = parts.groupBy("node").agg(F.sum("n").alias("size"), F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
+        sizes = parts.groupBy("node").agg(
+            F.sum("n").alias("size"),
+            (F.sum("n") * (F.sum("n") - F.max("n"))).alias("comparisons"),
+            F.max_by("component", F.struct("n", "component")).alias("main"),
+            F.count("*").alias("parts"),
+        )
         nodes = materialize(nodes.join(sizes.where("parts > 1").drop("parts"), "node"), "nodes")
         few = nodes.where(F.col("size") <= FEW)
         pairs.append(pairs_of(few.where("component != main"), few, least, (F.col("x.component") > F.col("y.component")) | (F.col("y.component") == F.col("y.main"))))
-        large = nodes.where(F.col("size") > SMALL_NODE)
-        last = level == LEVELS - 1 or large.isEmpty()
-        blocks.append(nodes.where((F.col("size") > FEW) & (F.lit(last) | (F.col("size") <= SMALL_NODE))))
+        small = F.col("comparisons") <= SMALL_NODE**2
+        large = nodes.where((F.col("size") > FEW) & ~small)
+        last = level == LEVELS or large.isEmpty()
+        blocks.append(nodes.where((F.col("size") > FEW) & (F.lit(last) | small)).drop("free"))
         if last:
             break
-        nodes = branch(large, level)
+        if level == 0:
+            large = large.withColumn("free", F.sequence(F.lit(0), F.lit(TOKENS - 1)))
+        nodes = branch(large, PATHS if level == 0 else 1)
+        for _ in range(STEPS - 1):
+            nodes = branch(nodes, 1)
     more = confirm(reduce(DataFrame.unionByName, pairs), classes, rows, shingle_words, percent)
     blocks = reduce(DataFrame.unionByName, blocks)
     more = materialize(more.unionByName(compare_in_blocks(blocks, classes, rows, shingle_words, percent)), "links")

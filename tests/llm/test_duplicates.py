@@ -63,6 +63,25 @@ def test_links_at_the_limit_are_found_when_few_tokens_agree(spark):
     assert [r.component_id for r in got] == [1, 1]
 
 
+def test_a_crowd_of_related_pages_branches_until_nodes_are_small(spark, monkeypatch):
+    """Pages share seven tenths of their words; every tenth has a near copy."""
+    monkeypatch.setattr(near_duplicates, "SMALL_NODE", 60)
+    compared = []
+    compare = near_duplicates.compare_in_blocks
+
+    def watched(nodes, *rest):
+        compared.extend(r["count"] for r in nodes.groupBy("node").count().collect())
+        return compare(nodes, *rest)
+
+    monkeypatch.setattr(near_duplicates, "compare_in_blocks", watched)
+    template = [f"t{i}" for i in range(165)]
+    rows = [(i, " ".join(template + [f"p{i}w{j}" for j in range(35)])) for i in range(300)]
+    rows += [(1000 + i, rows[i][1] + " and ten more words at the end of the copy") for i in range(0, 300, 10)]
+    got = {r.id: r.component_id for r in near_duplicates.near_duplicates(frame(spark, rows), shingle_words=1).collect()}
+    assert got == {i: i % 1000 for i, _ in rows}
+    assert max(compared, default=0) <= 61
+
+
 def test_joining_links_join_what_all_links_join():
     sets = [np.array(s, np.uint64) for s in ([1, 2, 3, 4, 5], [1, 2, 3, 4, 5, 6], [2, 3, 4, 5, 6], [7, 8], [7, 8])]
     assert {frozenset(x) for x in near_duplicates.joining_links(sets, np.arange(5), 80)} == {frozenset(x) for x in ((1, 0), (1, 2), (4, 3))}
