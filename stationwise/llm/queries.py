@@ -70,7 +70,7 @@ def toxicity_of(docs: DataFrame, tables: str) -> DataFrame:
 
 
 def toxicity_grades(spark: SparkSession, tables: str) -> DataFrame:
-    """Expected severity, from 0 to 2, of every document."""
+    """Expected severity of every document, in grades of the labels above 0."""
     return toxicity_of(table(spark, tables, "documents").select("doc_id", "text"), tables).select("doc.doc_id", "severity", "is_toxic")
 
 

@@ -5,9 +5,10 @@ P(grade > k) = logistic(weights . features - threshold_k).  The expected
 severity is the sum of these chances.
 
 Features are runs of five bytes within a word, which catch stems in any
-language whatever their endings.  A document has a feature or has it not, so long texts are not
-toxic for their length.  The model is fitted on a bounded sample of labelled
-documents; scoring reads every text whole.
+language whatever their endings.  Some speak for toxicity, others against it.
+A document has a feature or has it not, so long texts are not toxic for their
+length.  The model is fitted on a bounded sample of labelled documents; scoring
+reads every text whole.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from stationwise.session import materialize
 from .arrow_text import SMALL_CHUNK_BYTES, text_chunks
 
 SAMPLE_DOCUMENTS = 20_000
+# The most features that speak for toxicity, and the most that speak against it.
 FEATURES = 1_000
 GRAM_BYTES = 5
 SLOT_BITS = 20
@@ -119,16 +121,20 @@ def fit_ordinal(row: np.ndarray, column: np.ndarray, grades: np.ndarray, n_featu
     return x[:n_features], x[n_features] + np.concatenate([[0], np.cumsum(np.exp(x[n_features + 1 :]))])
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> SeverityModel:
-    """A model of three grades from ``docs(doc_id, text)`` and
-    ``labels(doc_id, toxic)``.
+def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS, features: int = FEATURES, grade_col: str = "toxic") -> SeverityModel:
+    """A model of the grades in ``labels``, from ``docs(doc_id, text)``.
+
+    ``grade_col`` holds whole numbers: 0 is not toxic, larger ones are ever
+    worse.  There is one threshold for each grade above 0 that occurs, so labels
+    that only say toxic or not have a single one.  Of a document labelled twice
+    the worse grade counts.  Without toxic labels nothing is toxic.
 
     At most ``sample`` labelled documents are used, chosen by a hash of their
-    id.  Grade 0 is not toxic.  Toxic documents are of grade 1 or 2: 2 for the
-    half that holds more of the features typical of toxic documents.  Without
-    toxic labels nothing is toxic.
+    id, and at most ``features`` features for toxicity and as many against it:
+    those that tell the most documents apart.
     """
-    chosen = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    graded = labels.select("doc_id", F.col(grade_col).cast("int").alias("toxic")).where("toxic is not null and doc_id is not null")
+    chosen = graded.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = materialize(docs.select("doc_id", edged(docs["text"]).alias("text")).join(F.broadcast(chosen), "doc_id").select("toxic", "text").distinct(), "labelled")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,10 +154,14 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> S
     n_clean, n_toxic = totals[0] - totals[1], totals[1]
     share = F.col("toxic") / max(n_toxic, 1) - (F.col("n") - F.col("toxic")) / max(n_clean, 1)
     counts = texts.mapInArrow(count, "code long, toxic long, n long").groupBy("code").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
-    # A feature counts as typical if nine in ten of its documents are toxic.
-    typical = counts.where("toxic >= 3 and toxic >= 0.9 * n").orderBy(F.desc(share), "code").limit(FEATURES)
-    features = np.sort(np.array([r["code"] for r in typical.collect()], np.int64)).astype(np.uint64)
-    bare = SeverityModel(features, np.zeros(len(features)), np.zeros(1))
+    counts = materialize(counts.select("code", "toxic", "n", share.alias("share")), "feature-counts")
+    # Nine in ten documents with a feature for toxicity are toxic.  One against
+    # it is in ten times fewer toxic documents than it would be by chance.
+    speaks_for = counts.where("toxic >= 3 and toxic >= 0.9 * n").orderBy(F.desc("share"), "code").limit(features)
+    by_chance = F.col("n") * n_toxic / max(n_clean + n_toxic, 1)
+    against = counts.where((by_chance >= 10) & (F.col("toxic") <= 0.1 * by_chance)).orderBy("share", "code").limit(features)
+    codes = np.sort(np.array([r["code"] for r in speaks_for.union(against).collect()], np.int64)).astype(np.uint64)
+    bare = SeverityModel(codes, np.zeros(len(codes)), np.zeros(1))
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,12 +172,10 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> S
 
     rows = texts.mapInArrow(present, "toxic int, features array<int>").collect()
     sizes = np.array([len(r["features"]) for r in rows], np.int64)
-    toxic = np.array([r["toxic"] > 0 for r in rows], bool)
-    grades = toxic.astype(np.int64)
-    if toxic.any():
-        grades += toxic & (sizes > np.median(sizes[toxic]))
+    toxic = np.array([max(r["toxic"], 0) for r in rows], np.int64)
+    grades = np.searchsorted(np.unique(np.append(toxic, 0)), toxic)
     column = np.array([f for r in rows for f in r["features"]], np.int64)
-    return SeverityModel(features, *fit_ordinal(np.repeat(np.arange(len(rows)), sizes), column, grades, len(features)))
+    return SeverityModel(codes, *fit_ordinal(np.repeat(np.arange(len(rows)), sizes), column, grades, len(codes)))
 
 
 def score(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> DataFrame:

@@ -88,3 +88,35 @@ def test_nothing_is_toxic_without_toxic_labels(spark):
     docs = frame(spark, [(1, "some text"), (2, "other words")])
     model = toxicity.fit(docs, spark.createDataFrame([(1, 0)], "doc_id long, toxic int"))
     assert toxicity.score(docs, model).where(F.col("is_toxic")).isEmpty()
+
+
+def test_severity_follows_the_grades_of_the_labels(spark):
+    """``vrk`` is a made-up mild insult and ``zloom`` a made-up bad one;
+    ``citation`` stands in harmless texts only."""
+    rng = random.Random(4)
+    insult = {0: "", 1: " grobvrk ", 3: " zloomic "}
+    grades = [(0, 0, 0, 1, 3)[i % 5] for i in range(600)]
+    docs = frame(spark, [(i, text(rng, 30) + insult[g] + text(rng, 30) + ("citation" if g == 0 and i % 2 else "")) for i, g in enumerate(grades)])
+    labels = spark.createDataFrame(list(enumerate(grades))[:300], "doc_id long, grade int")
+    model = toxicity.fit(docs, labels, grade_col="grade")
+    assert len(model.thresholds) == 2 and (model.weights < 0).any()
+    got = {r.doc.doc_id: r for r in toxicity.score(docs, model).where("doc.doc_id >= 300").collect()}
+    assert np.mean([round(r.severity) == {0: 0, 1: 1, 3: 2}[grades[i]] for i, r in got.items()]) >= 0.95
+
+
+def test_fit_has_the_highest_likelihood():
+    rng = np.random.default_rng(2)
+    x = rng.integers(0, 2, (300, 2))
+    grades = np.clip(np.floor(x @ [1.5, -1.0] + rng.logistic(size=300)), 0, 2).astype(int)
+
+    def likelihood(weights, thresholds):
+        over = np.column_stack([np.ones(300), 1 / (1 + np.exp(thresholds - (x @ weights)[:, None])), np.zeros(300)])
+        return np.log(over[np.arange(300), grades] - over[np.arange(300), grades + 1]).mean()
+
+    weights, thresholds = toxicity.fit_ordinal(*np.nonzero(x), grades, 2, penalty=0.0)
+    best = likelihood(weights, thresholds)
+    # The likelihood has a single summit, so no step near it may lead upwards.
+    for size in (0.01, 0.1, 0.5):
+        for step in rng.normal(size=(300, 4)) * size:
+            moved = thresholds + step[2:]
+            assert moved[0] >= moved[1] or likelihood(weights + step[:2], moved) <= best + 1e-6
