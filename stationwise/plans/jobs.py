@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stationwise.operators import downloads, lines, observations
 from stationwise.operators.extremes import extreme_rows
 from stationwise.operators.station_names import match_station_names as match_names
-from stationwise.plans import climate_trends, history, neighbours, quality, reports
+from stationwise.plans import climate_trends, climate_zones, history, neighbours, quality, reports
 from stationwise.plans.climate_report import climate_reports, report_table
 from stationwise.plans.ingest import (
     IncompleteLoadError,
@@ -187,6 +187,12 @@ def network_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climate_trends.network_rollup(ingest_observations(*tables), tables[0])
 
 
+def station_climate_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations in six zones by the yearly course of temperature and rain."""
+    obs = ingest_observations(*_load_inputs(spark, tables_dir))
+    return climate_zones.climate_zones(climate_zones.climate_profiles(obs))
+
+
 def observation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every version of each station-month over all downloads, and return
     the table; ``history.observations_as_of`` reads it as of any time."""
