@@ -1,10 +1,14 @@
 """Running results kept current as rows arrive, in any order.
 
-Each function turns a stream into a stateful streaming aggregation whose
+Most functions turn a stream into a stateful streaming aggregation whose
 state lives in the query's checkpoint, so a restart resumes without counting
 any row twice.  All of them are order-insensitive: maxima of structs led by
 the ordering columns, counts and logical ORs give the same final state
 whatever order micro-batches arrive in.
+
+Where there would be as much state as data, as with a row for every
+station-month, each micro-batch is summed up and appended instead, and the
+appended rows are merged when they are read.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationwise.operators.extremes import extreme_rows
-from stationwise.operators.observations import has_key, observations_from_records
+from stationwise.operators.observations import has_key, merge_revisions, observations_from_records
 from stationwise.schema import MEASURES, STATUS_OK
 from stationwise.session import scratch_scope
 
@@ -48,23 +52,17 @@ def record_counts(records: DataFrame) -> DataFrame:
     return has_key(records).groupBy("station").agg(F.count(F.lit(1)).alias("measures"))
 
 
-def merged_revisions(records: DataFrame) -> DataFrame:
+def append_revisions(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends the latest load's row of each
+    station-month in the batch."""
+    append = append_changes(path)
+    return lambda batch, batch_number: append(merge_revisions(batch), batch_number)
+
+
+def merged_revisions(spark: SparkSession, path: str) -> DataFrame:
     """Current row per station-month: the latest load wins (``loaded_at``,
-    then ``batch_id``), whatever order batches arrive in."""
-    obs = observations_from_records(records, extra=("batch_id", "loaded_at"))
-    winner = F.max(F.struct("loaded_at", "batch_id", *MEASURES)).alias("w")
-    return (
-        obs.groupBy("station", "year", "month")
-        .agg(winner)
-        .select(
-            "station",
-            "year",
-            "month",
-            *[F.col(f"w.{m}").alias(m) for m in MEASURES],
-            F.col("w.batch_id").alias("batch_id"),
-            F.col("w.loaded_at").alias("loaded_at"),
-        )
-    )
+    then ``batch_id``), whatever order batches arrived in."""
+    return merge_revisions(spark.read.parquet(path))
 
 
 def append_wettest(path: str) -> Callable[[DataFrame, int], None]:

@@ -153,3 +153,18 @@ def test_outages_whatever_order_attempts_land_in(spark, scratch):
     _land(spark, mixed[40:90], FETCH_LOG, land, "b1")
     _land(spark, mixed[90:], FETCH_LOG, land, "b2")
     assert sorted(map(tuple, run_stream()), key=lambda r: r[:2]) == sorted(expected, key=lambda r: r[:2])
+
+
+def test_merged_revisions_keep_no_state(spark, scratch):
+    """The latest load wins though it lands first, and a month is not held in
+    memory between micro-batches."""
+    at = lambda day: dt.datetime(2024, 1, day)
+    rows = [("s", 2000, 1, 3.0, None, 0, 1.0, None, 9, at(3)), ("s", 2000, 1, 2.0, 1.0, 0, 1.0, None, 8, at(3)),
+            ("s", 2000, 1, 1.0, 1.0, 0, 1.0, None, 10, at(2)), ("s", 2000, 2, -99999.0, 1.0, 0, 1.0, None, 1, at(1))]
+    for k, row in enumerate(rows):
+        _land(spark, [row], MONTHLY_RECORDS, f"{scratch}/landing", f"c{k}")
+        stream = read_landing(spark, f"{scratch}/landing/*/*.parquet", "monthly_records")
+        run_to_end(stream.writeStream.foreachBatch(running.append_revisions(f"{scratch}/table")), f"{scratch}/checkpoint")
+    found = running.merged_revisions(spark, f"{scratch}/table").orderBy("month").collect()
+    assert [(r.month, r.max_temp, r.min_temp, r.batch_id) for r in found] == [(1, 3.0, None, 9), (2, None, 1.0, 1)]
+    assert not os.path.exists(f"{scratch}/checkpoint/state")
