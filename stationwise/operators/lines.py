@@ -42,20 +42,26 @@ def file_markers(lines: DataFrame) -> DataFrame:
     )
 
 
+def data_lines(lines: DataFrame) -> DataFrame:
+    """Data lines of each file, as often as they are stored: after the units
+    line, without the footer."""
+    markers = bounded_broadcast(file_markers(lines))
+    data = lines.select(*LINE_COLUMNS).join(markers, "fetch_id").filter(
+        (F.col("line_no") > F.col("marker_line_no")) & ~is_footer(F.col("line"))
+    )
+    return data.select(*LINE_COLUMNS)
+
+
 def extract_data_lines(lines: DataFrame) -> DataFrame:
     """Data lines of each file: after the units line, without the footer.
 
     Input and output columns: ``station, fetch_id, line_no, line``; one row per
     ``(fetch_id, line_no)``.
     """
-    markers = bounded_broadcast(file_markers(lines))
-    data = lines.select(*LINE_COLUMNS).join(markers, "fetch_id").filter(
-        (F.col("line_no") > F.col("marker_line_no")) & ~is_footer(F.col("line"))
-    )
     # Rows equal in (fetch_id, line_no) are exact copies, so a distinct over
     # the four columns drops them; unlike dropDuplicates it needs no
     # aggregation buffer, so it stays a hash aggregate with map-side combine.
-    return data.select(*LINE_COLUMNS).distinct()
+    return data_lines(lines).distinct()
 
 
 def normalize_tokens(data_lines: DataFrame) -> DataFrame:
@@ -133,6 +139,7 @@ def download_structure(lines: DataFrame) -> DataFrame:
 __all__ = [
     "accepted",
     "classify_lines",
+    "data_lines",
     "download_structure",
     "extract_data_lines",
     "file_markers",

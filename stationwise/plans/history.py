@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationwise.operators.downloads import lines_of_downloads
-from stationwise.operators.lines import parse_observations
+from stationwise.operators.lines import accepted, classify_lines, data_lines
 from stationwise.schema import MEASURES, STATUS_OK
 from stationwise.session import bounded_broadcast
 
@@ -37,7 +37,11 @@ def observation_history(manifest: DataFrame, fetch_log: DataFrame, source_lines:
     """
     downloads = bounded_broadcast(numbered_downloads(manifest, fetch_log))
     key = ["station", "year", "month"]
-    parsed = parse_observations(lines_of_downloads(source_lines, downloads))
+    # Lines stored twice need no step of their own, as one line counts for each
+    # month.  Dealt out by month, the values cross the network once; all that
+    # follows works on the versions of a month.
+    parsed = accepted(classify_lines(data_lines(lines_of_downloads(source_lines, downloads))))
+    parsed = parsed.select(*key, "fetch_id", "line_no", *MEASURES).repartition(*key)
     last = parsed.groupBy(*key, "fetch_id").agg(F.max(F.struct("line_no", *MEASURES)).alias("last"))
     versions = last.select(*key, "fetch_id", *[F.col(f"last.{m}").alias(m) for m in MEASURES])
     versions = versions.join(downloads.drop("station"), "fetch_id")

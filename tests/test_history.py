@@ -34,3 +34,8 @@ def test_a_month_that_returns_starts_anew(spark, months):
     found = observation_history(spark.createDataFrame([("x",)], "station string"), log, lines).orderBy("valid_from")
     got = [(r.valid_from.day, r.valid_to and r.valid_to.day, r.fetch_id, r.max_temp) for r in found.collect()]
     assert got == [(1, 3, 0, 1.0), (4, 5, 3, 1.0), (5, None, 4, 2.0)]
+
+
+def test_values_cross_the_network_once(spark):
+    history = observation_history(*jobs._load_inputs(spark, str(data_root() / "sf0.001")))
+    assert history._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
