@@ -49,8 +49,7 @@ def read_station_files(
         .text(root)
         .select(
             F.col("value").alias("line"),
-            # The path is URL-encoded, but a plus sign in it stands for itself.
-            F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
+            F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("rid"),
         )
@@ -62,21 +61,22 @@ def read_station_files(
     before = Window.partitionBy("path").orderBy("split_start").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    # Names are read off the path once for each split, not for each line.  The
+    # path is URL-encoded, but a plus sign in it stands for itself.
+    decoded = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    fetch_id = F.regexp_extract(decoded, fetch_id_pattern, 1) if fetch_id_pattern else F.lit(None).cast("string")
     splits = splits.select(
         "path",
         "split_start",
         "first_rid",
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("lines_before"),
+        F.regexp_extract(decoded, station_pattern, 1).alias("station"),
+        F.nullif(fetch_id, F.lit("")).try_cast("bigint").alias("fetch_id"),
     )
     numbered = raw.join(bounded_broadcast(splits), ["path", "split_start"])
-    fetch_id = (
-        F.regexp_extract("path", fetch_id_pattern, 1)
-        if fetch_id_pattern
-        else F.lit(None).cast("string")
-    )
     return numbered.select(
-        F.regexp_extract("path", station_pattern, 1).alias("station"),
-        F.nullif(fetch_id, F.lit("")).try_cast("bigint").alias("fetch_id"),
+        "station",
+        "fetch_id",
         (F.col("lines_before") + (F.col("rid") - F.col("first_rid")) + 1)
         .cast("int")
         .alias("line_no"),

@@ -103,3 +103,10 @@ def test_text_files_to_reports(spark, scratch):
     wettest = reports.rain_max_by_station(obs.select("station", "year", "month", "rain"))
     assert sorted(tuple(r) for r in wettest.collect()) == sorted(
         [("alpha", 2000, 5, 99.5), ("alpha", 2000, 6, 99.5), ("beta", 2001, 1, None)], key=repr)
+
+
+def test_names_are_read_off_the_path_once_for_each_file(spark, scratch):
+    _write(scratch, 31, "alpha", b"one\ntwo\n")
+    lines = read_station_files(spark, scratch)
+    assert "regexp_extract" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert lines.count() == 2
