@@ -109,7 +109,7 @@ class LoadedFiles:
         ids = downloads.agg(F.min("fetch_id").alias("low"), F.max("fetch_id").alias("high")).first()
         # Downloads of one time have neighbouring numbers, so the scan can skip the rest.
         near = source_lines.where(F.col("fetch_id").between(ids.low, ids.high))
-        parsed_lines(lines_of_downloads(near, downloads)).write.mode("append").partitionBy("outcome").parquet(self.lines_path)
+        parsed_lines(lines_of_downloads(near, downloads)).write.mode("append").parquet(self.lines_path)
 
     def add(self, downloads: DataFrame, source_lines: DataFrame) -> bool:
         """Load ``downloads``; all of them count from the same moment, when one

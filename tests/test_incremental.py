@@ -2,6 +2,8 @@
 cutoff, re-applying it changes nothing, and a load stopped in a batch
 and restarted ends exactly as one uninterrupted run."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,3 +64,11 @@ def test_nothing_to_load(spark, scratch, tables):
     assert not files.add_newer(fetch_log, source_lines)
     assert files.add_in_batches(fetch_log, source_lines) == 0
     assert files.observations().collect() == files.load_status().collect() == []
+
+
+def test_parsed_lines_are_written_without_sorting_them(spark, scratch, tables):
+    """Folders by outcome would need each task's lines sorted in memory."""
+    manifest, fetch_log, source_lines = tables
+    files = LoadedFiles(spark, f"{scratch}/plain", manifest)
+    assert files.add_newer(fetch_log, source_lines)
+    assert not [name for name in os.listdir(files.lines_path) if "=" in name]
