@@ -17,7 +17,7 @@ from .sources import run_to_end
 
 def load_lines(files: LoadedFiles, source_lines: DataFrame, checkpoint: str) -> None:
     """Parse the lines that have landed since the last run."""
-    writer = parsed_lines(source_lines).writeStream.format("parquet").partitionBy("outcome")
+    writer = parsed_lines(source_lines).writeStream.format("parquet")
     run_to_end(writer.option("path", files.lines_path), checkpoint)
 
 
