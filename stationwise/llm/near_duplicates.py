@@ -177,34 +177,43 @@ def joining_links(sets: list[np.ndarray], components: np.ndarray, percent: int)
     return links
 
 
-def compare_in_blocks(nodes: DataFrame, classes: DataFrame, rows: DataFrame, length: int, percent: int) -> DataFrame:
-    """Links between the components of each node, all pairs compared.
-
-    Members outside the node's main component are dealt into blocks, and a
-    task compares one such block with one other, so no task holds a node.
+def deal_into_blocks(nodes: DataFrame) -> DataFrame:
+    """``node, class_id, component, pair``: members of each node for the tasks
+    that compare them, each of which takes a ``pair`` of blocks.
+
+    Members outside the node's main component are dealt into blocks, and so
+    are those inside.  Every block outside meets every other block.  A task
+    compares all it has, so a block meets itself on the way and is sent out
+    for that only if it is the node's one block.
     """
-
-    def compare(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
-        sets = list(members["hashes"])
-        ids = members["class_id"].to_numpy()
-        return pd.DataFrame([(ids[i], ids[j]) for i, j in joining_links(sets, members["component"].to_numpy(), percent)], columns=["a", "b"], dtype="int64")
-
+    outer = F.col("component") != F.col("main")
     blocks = nodes.groupBy("node").agg(
-        F.ceil(F.count_if(F.col("component") != F.col("main")) / BLOCK).cast("int").alias("outside"),
-        F.ceil(F.count_if(F.col("component") == F.col("main")) / BLOCK).cast("int").alias("inside"),
+        F.ceil(F.count_if(outer) / BLOCK).cast("int").alias("outside"),
+        F.ceil(F.count_if(~outer) / BLOCK).cast("int").alias("inside"),
     )
 
     def number(n: Column) -> Column:
         return F.pmod(F.xxhash64("class_id"), n).cast("int")
 
-    outer = F.col("component") != F.col("main")
+    count = F.col("outside") + F.col("inside")
     block = F.when(outer, number(F.col("outside"))).otherwise(F.col("outside") + number(F.greatest("inside", F.lit(1))))
-    others = F.sequence(F.lit(0), F.when(outer, F.col("outside") + F.col("inside")).otherwise(F.col("outside")) - 1)
-    dealt = nodes.join(blocks, "node").withColumn("block", block).select(
+    others = F.filter(F.sequence(F.lit(0), F.when(outer, count).otherwise(F.col("outside")) - 1), lambda o: (o != F.col("block")) | (count == 1))
+    return nodes.join(blocks, "node").withColumn("block", block).select(
         "node", "class_id", "component", F.explode(F.transform(others, lambda o: F.struct(F.least("block", o).alias("i"), F.greatest("block", o).alias("j")))).alias("pair")
     )
+
+
+def compare_in_blocks(nodes: DataFrame, classes: DataFrame, rows: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links between the components of each node, all pairs compared; a task
+    compares two blocks of members, so no task holds a node."""
+
+    def compare(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
+        sets = list(members["hashes"])
+        ids = members["class_id"].to_numpy()
+        return pd.DataFrame([(ids[i], ids[j]) for i, j in joining_links(sets, members["component"].to_numpy(), percent)], columns=["a", "b"], dtype="int64")
+
     sets = full_sets(nodes.select("class_id"), classes, rows, length)
-    return dealt.join(sets, "class_id").groupBy("node", "pair").applyInPandas(compare, "a long, b long")
+    return deal_into_blocks(nodes).join(sets, "class_id").groupBy("node", "pair").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

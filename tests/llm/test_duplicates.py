@@ -87,6 +87,21 @@ def test_joining_links_join_what_all_links_join():
     assert {frozenset(x) for x in near_duplicates.joining_links(sets, np.arange(5), 80)} == {frozenset(x) for x in ((1, 0), (1, 2), (4, 3))}
 
 
+@pytest.mark.parametrize("size", [3, 500])
+def test_every_two_components_meet_and_no_member_is_dealt_out_needlessly(spark, monkeypatch, size):
+    monkeypatch.setattr(near_duplicates, "BLOCK", size)
+    members = [(1, i, 0 if i < 20 else i, 0) for i in range(32)] + [(2, 40, 40, 40), (2, 41, 41, 40)]
+    dealt = near_duplicates.deal_into_blocks(spark.createDataFrame(members, "node long, class_id long, component long, main long")).collect()
+    tasks = defaultdict(list)
+    for r in dealt:
+        tasks[r.node, r.pair].append(r.class_id)
+    met = {(a, b) for ids in tasks.values() for a in ids for b in ids}
+    assert all((a, b) in met for n, a, x, _ in members for m, b, y, _ in members if n == m and x != y)
+    blocks = -(-12 // size) + -(-20 // size)
+    most = {i: blocks - 1 if i >= 20 else -(-12 // size) for i in range(32)} | {40: 1, 41: 1}
+    assert Counter(r.class_id for r in dealt) == most
+
+
 @pytest.mark.parametrize("bits", [28, 20])
 def test_repeated_passages_go(spark, bits):
     rows = documents()
