@@ -45,8 +45,11 @@ PATHS = 8
 # use up most tokens, and what they leave in one node is compared.
 STEPS = 3
 LEVELS = 12
-# Small nodes take no more comparisons than so many documents with each other.
-SMALL_NODE = 1000
+# Nodes are small if they take no more comparisons than so many documents with
+# each other.  Branching sends out several paths, whose ends may take no more
+# together, or it would make more work than it saves.
+SMALL_NODE = 2800
+# A task compares two blocks, each of so many sets of a thousand shingles.
 BLOCK = 500
 # Nodes of so few documents are compared pair by pair in a join.
 FEW = 16
@@ -177,20 +180,23 @@ def joining_links(sets: list[np.ndarray], components: np.ndarray, percent: int)
     return links
 
 
-def deal_into_blocks(nodes: DataFrame) -> DataFrame:
+def deal_into_blocks(nodes: DataFrame, weight: Column | None = None) -> DataFrame:
     """``node, class_id, component, pair``: members of each node for the tasks
     that compare them, each of which takes a ``pair`` of blocks.
 
     Members outside the node's main component are dealt into blocks, and so
     are those inside.  Every block outside meets every other block.  A task
     compares all it has, so a block meets itself on the way and is sent out
-    for that only if it is the node's one block.
+    for that only if it is the node's one block.  A block's members have a
+    ``weight`` of about ``BLOCK`` in all, each 1 if none is given.
     """
     outer = F.col("component") != F.col("main")
-    blocks = nodes.groupBy("node").agg(
-        F.ceil(F.count_if(outer) / BLOCK).cast("int").alias("outside"),
-        F.ceil(F.count_if(~outer) / BLOCK).cast("int").alias("inside"),
-    )
+    weight = F.lit(1) if weight is None else weight
+
+    def blocks_of(members: Column) -> Column:
+        return F.ceil(F.sum(F.when(members, weight).otherwise(0)) / BLOCK).cast("int")
+
+    blocks = nodes.groupBy("node").agg(blocks_of(outer).alias("outside"), blocks_of(~outer).alias("inside"))
 
     def number(n: Column) -> Column:
         return F.pmod(F.xxhash64("class_id"), n).cast("int")
@@ -213,7 +219,9 @@ def compare_in_blocks(nodes: DataFrame, classes: DataFrame, rows: DataFrame, len
         return pd.DataFrame([(ids[i], ids[j]) for i, j in joining_links(sets, members["component"].to_numpy(), percent)], columns=["a", "b"], dtype="int64")
 
     sets = full_sets(nodes.select("class_id"), classes, rows, length)
-    return deal_into_blocks(nodes).join(sets, "class_id").groupBy("node", "pair").applyInPandas(compare, "a long, b long")
+    # Short texts take little memory, so more of them meet in one task and fewer copies are sent.
+    weight = F.greatest(F.col("n_shingles"), F.lit(100)) / 1000
+    return deal_into_blocks(nodes, weight).join(sets, "class_id").groupBy("node", "pair").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -257,7 +265,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         nodes = materialize(nodes.join(sizes.where("parts > 1").drop("parts"), "node"), "nodes")
         few = nodes.where(F.col("size") <= FEW)
         pairs.append(pairs_of(few.where("component != main"), few, least, (F.col("x.component") > F.col("y.component")) | (F.col("y.component") == F.col("y.main"))))
-        small = F.col("comparisons") <= SMALL_NODE**2
+        small = F.col("comparisons") <= SMALL_NODE**2 / (PATHS if level else 1)
         large = nodes.where((F.col("size") > FEW) & ~small)
         last = level == LEVELS or large.isEmpty()
         blocks.append(nodes.where((F.col("size") > FEW) & (F.lit(last) | small)).drop("free"))

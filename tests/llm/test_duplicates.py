@@ -82,6 +82,24 @@ def test_a_crowd_of_related_pages_branches_until_nodes_are_small(spark, monkeypa
     assert max(compared, default=0) <= 61
 
 
+def test_a_crowd_of_short_pages_is_compared_where_it_meets(spark, monkeypatch):
+    """Short pages are not dealt into so many blocks as long ones."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 50)
+    dealt = []
+    deal = near_duplicates.deal_into_blocks
+
+    def watched(*args):
+        dealt.append(deal(*args))
+        return dealt[-1]
+
+    monkeypatch.setattr(near_duplicates, "deal_into_blocks", watched)
+    template = [f"t{i}" for i in range(65)]
+    rows = [(i, " ".join(template + [f"p{i}w{j}" for j in range(35)])) for i in range(200)]
+    got = {r.id: r.component_id for r in near_duplicates.near_duplicates(frame(spark, rows), shingle_words=1).collect()}
+    assert got == {i: i for i, _ in rows}
+    assert 0 < sum(d.count() for d in dealt) <= near_duplicates.TREES * len(rows)
+
+
 def test_joining_links_join_what_all_links_join():
     sets = [np.array(s, np.uint64) for s in ([1, 2, 3, 4, 5], [1, 2, 3, 4, 5, 6], [2, 3, 4, 5, 6], [7, 8], [7, 8])]
     assert {frozenset(x) for x in near_duplicates.joining_links(sets, np.arange(5), 80)} == {frozenset(x) for x in ((1, 0), (1, 2), (4, 3))}
