@@ -19,6 +19,9 @@ no line.  Zero-byte files give no rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +32,22 @@ STATION_FROM_NAME = r"([^/]+)data\.txt$"
 FETCH_ID_FROM_FOLDER = r"/([0-9]+)/[^/]+$"
 
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def folders_listed_together(spark: SparkSession) -> Iterator[None]:
+    """Inside the block a task lists many folders.  Spark gives each folder a
+    task of its own, up to 10,000, and with a folder for every download
+    starting them takes far longer than listing."""
+    before = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, min(int(before), 4 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
+
+
 def read_station_files(
     spark: SparkSession,
     root: str,
@@ -43,16 +62,13 @@ def read_station_files(
     (case kept); ``fetch_id`` is group 1 of ``fetch_id_pattern`` (NULL when the
     pattern is None or does not match).
     """
-    scanned = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", file_glob)
-        .text(root)
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("rid"),
-        )
+    with folders_listed_together(spark):
+        files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", file_glob).text(root)
+    scanned = files.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("rid"),
     )
     raw = materialize(scanned, "scanned-lines")
     splits = raw.groupBy("path", "split_start").agg(

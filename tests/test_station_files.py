@@ -110,3 +110,19 @@ def test_names_are_read_off_the_path_once_for_each_file(spark, scratch):
     lines = read_station_files(spark, scratch)
     assert "regexp_extract" not in lines._jdf.queryExecution().executedPlan().toString()
     assert lines.count() == 2
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
+    for n in range(150):
+        (tmp_path / str(n)).mkdir()
+        (tmp_path / str(n) / "alphadata.txt").write_text("made-up line\n")
+    sc = spark.sparkContext
+    sc.setJobGroup("listing-test", "many folders")
+    try:
+        assert read_station_files(spark, str(tmp_path)).count() == 150
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    status = sc.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("listing-test") for s in status.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for info in map(status.getStageInfo, stages) if info]
+    assert 0 < max(tasks) < 150
