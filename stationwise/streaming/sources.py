@@ -7,10 +7,18 @@ each table is read with its declared schema, never inferred, and
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stationwise.schema import TABLE_SCHEMAS
 
+# Every micro-batch saves every partition of its state, changed or not, so their
+# number sets its time.  A running result has one small row for each station,
+# station-month or attempt; these partitions hold many millions of them.
+STATE_PARTITIONS = 16
+
 
 def read_landing(
     spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None
@@ -22,6 +30,20 @@ def read_landing(
     return reader.parquet(path)
 
 
+@contextmanager
+def few_state_partitions(spark: SparkSession, most: int = STATE_PARTITIONS) -> Iterator[None]:
+    """Streams first started in this block keep their state in at ``most`` so many
+    partitions, however many the session's shuffles have.  A stream that goes on
+    from a checkpoint keeps the number it has there."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), most)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_to_end(writer, checkpoint: str) -> None:
     """Process everything that has landed, in micro-batches, then stop.
 

@@ -14,7 +14,7 @@ from stationwise.schema import FETCH_LOG, MONTHLY_RECORDS, SOURCE_LINES, STATION
 from stationwise.streaming import running
 from stationwise.streaming.changes import append_changes, current_rows
 from stationwise.streaming.ingest import load_downloads, load_lines
-from stationwise.streaming.sources import read_landing, run_to_end
+from stationwise.streaming.sources import STATE_PARTITIONS, few_state_partitions, read_landing, run_to_end
 
 MARKER = "   degC degC days mm hours"
 
@@ -168,3 +168,22 @@ def test_merged_revisions_keep_no_state(spark, scratch):
     found = running.merged_revisions(spark, f"{scratch}/table").orderBy("month").collect()
     assert [(r.month, r.max_temp, r.min_temp, r.batch_id) for r in found] == [(1, 3.0, None, 9), (2, None, 1.0, 1)]
     assert not os.path.exists(f"{scratch}/checkpoint/state")
+
+
+def test_running_results_have_few_state_partitions(spark, scratch):
+    """However many partitions shuffles have, a micro-batch saves few."""
+    rows = [(n, f"s{n % 3}", dt.datetime(2024, 1, 1 + n), None, "ok", None, None) for n in range(6)]
+    _land(spark, rows, FETCH_LOG, f"{scratch}/landing", "a1")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        with few_state_partitions(spark):
+            status = running.fetch_status(read_landing(spark, f"{scratch}/landing/*/*.parquet", "fetch_log"))
+            run_to_end(status.writeStream.outputMode("update").foreachBatch(append_changes(f"{scratch}/table")), f"{scratch}/checkpoint")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for operator in ("0", "1"):
+        partitions = [p for p in os.listdir(f"{scratch}/checkpoint/state/{operator}") if p.isdigit()]
+        assert 0 < len(partitions) <= STATE_PARTITIONS
+    assert {r.station: r.n_attempts for r in current_rows(spark, f"{scratch}/table", ["station"]).collect()} == {"s0": 2, "s1": 2, "s2": 2}
