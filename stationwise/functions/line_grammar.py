@@ -52,6 +52,15 @@ VALUE_TOKENS: tuple[tuple[str, str], ...] = (
 )
 REQUIRED_TOKENS = 6
 
+# How most data lines look: year and month, then four or five plain values, each
+# perhaps missing or flagged, between spaces; any text may follow the fifth.
+_WHOLE = r"(?:-?[0-9]{1,9}+|---)[#*]*+"
+_DECIMAL = r"(?:-?[0-9]++(?:\.[0-9]++)?+|---)[#*]*+"
+PLAIN_LINE = (
+    r"^ *+[0-9]{1,9}+ ++[0-9]{1,9}+"
+    rf" ++{_DECIMAL} ++{_DECIMAL} ++{_WHOLE} ++{_DECIMAL}(?: ++{_DECIMAL}(?: .*+)?+)?+ *+\z"
+)
+
 
 def trimmed(line: Column) -> Column:
     """The line without leading and trailing characters up to U+0020."""
@@ -90,6 +99,16 @@ def may_be_marker(line: Column) -> Column:
     return low.contains(MARKER_UNIT) | (flagged & low.rlike("d[#*]*e[#*]*g[#*]*c"))
 
 
+def may_be_rejected(line: Column) -> Column:
+    """Cheap necessary condition for a line to have a ``reject_reason``.
+
+    One regular expression knows the lines that plainly parse, which are most of
+    them.  Used to skip tokenizing those when only rejected lines are wanted;
+    units lines are never among them.
+    """
+    return ~line.rlike(PLAIN_LINE)
+
+
 def is_footer(line: Column) -> Column:
     """True for the ``Site Closed`` footer, any case, ignoring edge padding."""
     return F.lower(trimmed(line)) == FOOTER_TEXT

@@ -13,7 +13,7 @@ from stationwise.plans.loaded_files import LoadedFiles
 from stationwise.schema import FETCH_LOG, MONTHLY_RECORDS, SOURCE_LINES, STATION_MANIFEST
 from stationwise.streaming import running
 from stationwise.streaming.changes import append_changes, current_rows
-from stationwise.streaming.ingest import load_downloads, load_lines
+from stationwise.streaming.ingest import load_downloads, load_lines, load_rejected_lines
 from stationwise.streaming.sources import STATE_PARTITIONS, few_state_partitions, read_landing, run_to_end
 
 MARKER = "   degC degC days mm hours"
@@ -187,3 +187,22 @@ def test_running_results_have_few_state_partitions(spark, scratch):
         partitions = [p for p in os.listdir(f"{scratch}/checkpoint/state/{operator}") if p.isdigit()]
         assert 0 < len(partitions) <= STATE_PARTITIONS
     assert {r.station: r.n_attempts for r in current_rows(spark, f"{scratch}/table", ["station"]).collect()} == {"s0": 2, "s1": 2, "s2": 2}
+
+
+def test_quarantine_alone_skips_lines_that_plainly_parse(spark, scratch):
+    """It has the same rejected lines and stores few others."""
+    from stationwise.operators.lines import rejected_lines
+
+    # Made-up lines: plain, flagged and missing values, then every kind of fault.
+    body = ["Made-up station", MARKER, *[f"  {1900 + i}   1   10.{i % 10}*   ---   0    77.5#" for i in range(40)],
+            "1990 1 1.0 0.5 0 1.0 9.0 Provisional", "1990 1 1.0 0.5 0 1.0 Provisional", "1990 2 1.0 0.5 0.5 1.0", "--- 2 1.0 0.5 0 1.0",
+            "1990 3 1.0 0.5 0", "1990 4 1.0 0.5 0 1.0 ----", "99999999999 5 1.0 0.5 0 1.0", "1990 6 1.0 0.5 99999999999 1.0", "1990 7 1.0 0.5 0 1.0$",
+            "1990 8 1.0 * 0 1.0", "1990,9,1.0,0.5,0,x", "1990 10 1.0 0.5 0 1.0\n", "1990 11 1.0 0.5 0 1.0\u00a02", "-99999 1 1.0 0.5 0 1.0", "site closed", ""]
+    rows = [(7, "alpha", None, i + 1, l) for i, l in enumerate(body)]
+    _land(spark, rows, SOURCE_LINES, f"{scratch}/landing", "a1")
+    files = LoadedFiles(spark, f"{scratch}/job", spark.createDataFrame([], STATION_MANIFEST))
+    load_rejected_lines(files, read_landing(spark, f"{scratch}/landing/*/*.parquet", "source_lines"), f"{scratch}/checkpoint")
+    want = rejected_lines(spark.createDataFrame(rows, SOURCE_LINES)).collect()
+    assert len(want) >= 12
+    assert sorted(map(tuple, files.all_rejected().collect())) == sorted(map(tuple, want))
+    assert spark.read.parquet(files.lines_path).count() < 25
