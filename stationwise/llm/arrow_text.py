@@ -25,12 +25,21 @@ SMALL_CHUNK_BYTES = 1 << 18
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
 
+# Powers that a worker keeps for the next texts, at most so many of each factor.
+KNOWN_POWERS = 1 << 20
+known_powers: dict[int, np.ndarray] = {}
+
 
 def powers(base: int, count: int) -> np.ndarray:
-    """``base ** i`` modulo 2^64 for i from 0."""
-    out = np.full(count, base, dtype=np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+    """``base ** i`` modulo 2^64 for i from 0, not to be written to."""
+    out = known_powers.get(base)
+    if out is None or len(out) < count:
+        out = np.full(count, base, dtype=np.uint64)
+        out[:1] = 1
+        np.multiply.accumulate(out, out=out)
+        if count <= KNOWN_POWERS:
+            known_powers[base] = out
+    return out[:count]
 
 
 def mix(values: np.ndarray) -> np.ndarray:

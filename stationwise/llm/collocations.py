@@ -39,6 +39,8 @@ MIN_BITS, MAX_BITS = 20, 30
 BLOCK_BITS = 20
 # Phrases that a worker holds as text before it hands them on.
 HELD_PHRASES = 200_000
+# Occurrences that a worker gathers as hashes before it counts them.
+HELD_HASHES = 1 << 20
 
 # ASCII letters in lower case; marks that end a piece of text as line breaks.
 PLAIN = np.arange(256, dtype=np.uint8)
@@ -111,6 +113,12 @@ def count_hashes(rows: DataFrame, longest: int, opened: np.ndarray | None = None
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened, before = sets.value
+        held, size = [], 0
+
+        def counted() -> pa.RecordBatch:
+            keys, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n, pa.int64())], ["key", "n"])
+
         for batch in batches:
             for _, found in phrases_of(batch, longest):
                 wanted = [found.keys[0][: 0 if before is not None else None]]
@@ -122,8 +130,13 @@ def count_hashes(rows: DataFrame, longest: int, opened: np.ndarray | None = None
                         inner = has(before, shorter)
                         whole = whole & ~(inner[:-1] & inner[1:])
                     wanted.append(keys[whole])
-                keys, n = np.unique(np.concatenate(wanted), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n, pa.int64())], ["key", "n"])
+                held += wanted
+                size += sum(map(len, wanted))
+                if size > HELD_HASHES:
+                    yield counted()
+                    held, size = [], 0
+        if held:
+            yield counted()
 
     return rows.select("text", "seed").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 

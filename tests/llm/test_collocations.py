@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from stationwise.llm import collocations
@@ -67,3 +68,13 @@ def test_scores_stay_exact_for_huge_counts(spark):
 
 def test_no_documents(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_powers_are_worked_out_once():
+    """Many short texts share them, and a longer text gets the same numbers."""
+    from stationwise.llm.arrow_text import BYTE_BASE, powers
+
+    longer = powers(BYTE_BASE, 5000)
+    assert np.shares_memory(powers(BYTE_BASE, 300), powers(BYTE_BASE, 200))
+    assert [int(power) for power in longer[[0, 1, 4999]]] == [pow(BYTE_BASE, i, 1 << 64) for i in (0, 1, 4999)]
+    assert (powers(BYTE_BASE, 300) == longer[:300]).all()
